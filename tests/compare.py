@@ -31,6 +31,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _same(a, b, rel: float) -> bool:
+    if hasattr(a, "__len__") and hasattr(b, "__len__") and not isinstance(a, str) and not isinstance(b, str):
+        a, b = list(a), list(b)
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
     a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
     b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
     try:
