@@ -220,3 +220,74 @@ def agreement(crosstab: DataFrame) -> DataFrame:
 def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purity and adjusted Rand index between auto-clustered labels and recorded species."""
     return agreement(species_cluster_crosstab(spark, data_dir))
+
+
+SITE_MIN_ROWS = 500
+SAMPLE_ROWS = 20_000
+
+
+def cluster_per_site(spark: SparkSession, data_dir: str, min_rows: int = SITE_MIN_ROWS,
+                     parallelism: int = 4) -> DataFrame:
+    """Independent bisecting auto-clustering of each site with at least ``min_rows`` training rows.
+
+    T is persisted once; each site's sweep is a set of MLlib jobs over its own
+    slice, and sites are submitted from a pool of driver threads.  A site
+    where no k scores positive gets null k and silhouette.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from farpoint.operators.selection import best_k
+
+    run = RunFolder(spark, "cluster_per_site")
+    vec = _training_vectors(spark, data_dir)
+    try:
+        sizes = vec.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows")).where(
+            F.col("n_rows") >= min_rows).collect()
+
+        def one(site):
+            rows = vec.where(F.col("site_id") == site["site_id"])
+            points = k_sweep(rows, LENGTHS, BISECTING, K_RANGE, parallelism=1)
+            try:
+                k, s = best_k([(p.k, p.silhouette) for p in points])
+            except ValueError:
+                k, s = None, None
+            return site["site_id"], site["n_rows"], k, s
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(one, sorted(sizes, key=lambda r: -r["n_rows"])))
+    finally:
+        vec.unpersist()
+    out = spark.createDataFrame(results, "site_id long, n_rows long, k int, silhouette double")
+    return run.write(out, "per_site")
+
+
+def sampled_k_sweep(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS,
+                    algorithm: str = BISECTING, seed: int = 1) -> DataFrame:
+    """Choose k on a random sample of T (about ``sample_rows`` rows), then fit once on all of T.
+
+    One row per k: the sample's silhouette and centres; the chosen row also
+    carries the full fit's number of centres and silhouette on all rows.
+    """
+    from farpoint.operators.selection import best_k, score_model
+    run = RunFolder(spark, "sampled_k_sweep")
+    vec = _training_vectors(spark, data_dir)
+    try:
+        n_rows = vec.count()
+        fraction = min(1.0, sample_rows / max(n_rows, 1))
+        sample = vec.sample(withReplacement=False, fraction=fraction, seed=seed).persist() if fraction < 1 else vec
+        try:
+            n_sample = sample.count()
+            points = k_sweep(sample, LENGTHS, algorithm, K_RANGE)
+        finally:
+            if sample is not vec:
+                sample.unpersist()
+        k, _ = best_k([(p.k, p.silhouette) for p in points])
+        full = fit(vec, algorithm, k)
+        save_model(full, run.table_path("model"))
+        full_centres, full_silhouette, _ = score_model(vec, LENGTHS, full)
+    finally:
+        vec.unpersist()
+    rows = [(p.k, n_sample, p.n_centers, p.silhouette, p.k == k, n_rows if p.k == k else None,
+             full_centres if p.k == k else None, full_silhouette if p.k == k else None) for p in points]
+    schema = ("k int, sample_rows long, n_centers int, silhouette double, chosen boolean, full_rows long, "
+              "full_n_centers int, full_silhouette double")
+    return run.write(spark.createDataFrame(rows, schema), "sweep")
