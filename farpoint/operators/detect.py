@@ -23,3 +23,26 @@ def fit_and_flag(train: DataFrame, holdout: DataFrame, cols: Sequence[str], algo
         vec.unpersist()
     scored = attach_nearest(holdout, cols, model_centres(model), "_cluster", "sq_distance").drop("_cluster")
     return radius_rule(scored, radius)
+
+
+def load_encoded(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The loader: every string column (or ``columns``) replaced by its frequency code, sequentially.
+
+    Returns (encoded rows, dictionary table).  Rows with a null in any encoded
+    column are dropped, as the sequential dictionaries drop them.
+    """
+    from farpoint.operators.dictionary import encode_sequentially, string_columns
+    return encode_sequentially(df, list(columns) if columns is not None else string_columns(df))
+
+
+def train_and_detect(train: DataFrame, new: DataFrame, cols: Sequence[str], algorithm: str = "bisectingKMeans",
+                     radius: float | None = 2.0, n_sigma: float | None = None, ks: Sequence[int] = range(3, 11),
+                     seed: int = 1):
+    """Auto-cluster ``train`` on ``cols``, then report rows of ``new`` far from every centre.
+
+    Returns (anomalies, fitted AutoClusterModel).
+    """
+    from farpoint.operators.estimators import AnomalyDetector, AutoCluster
+    model = AutoCluster(inputCols=list(cols), algorithm=algorithm, kMin=min(ks), kMax=max(ks), seed=seed).fit(train)
+    detector = AnomalyDetector(model, cols, radius=radius if n_sigma is None else None, n_sigma=n_sigma)
+    return detector.detect(new), model
