@@ -1,0 +1,254 @@
+"""Bisecting k-means for many groups at once (one tree per group), with a silhouette k sweep.
+
+Fitting a separate MLlib model per group costs a full set of Spark jobs per
+group and per k.  Here every split iteration of every group is one grouped
+aggregate over all rows, so the number of jobs depends only on the tree
+depth and the iteration count, not on the number of groups or of k values.
+
+Per group the tree follows bisecting k-means level by level: at each level
+the divisible leaves (more than one distinct point) are split in two by
+2-means (``max_iter`` Lloyd steps started from the centre moved a little
+along and against the leaf's per-dimension spread), largest leaves first,
+until the group has the requested number of leaves.  The tree grown for the
+largest k contains the tree of every smaller k (smaller k split a prefix of
+the same largest-first order and stop), so one tree serves the whole sweep.
+
+Per-node summaries (count, sums, sums of squares) are the model and come to
+the driver; their size is bounded by groups x leaves and checked.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from dataclasses import dataclass, field
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farpoint.workspace import shared_dir
+
+MAX_MODEL_NODES = 200_000
+EPSILON = 1e-12
+
+
+@dataclass
+class Node:
+    n: int
+    sums: list[float]
+    sumsq: list[float]
+    children: tuple[int, int] | None = None
+
+    @property
+    def centre(self) -> list[float]:
+        return [s / self.n for s in self.sums]
+
+    @property
+    def cost(self) -> float:
+        return sum(q - s * s / self.n for s, q in zip(self.sums, self.sumsq))
+
+    @property
+    def divisible(self) -> bool:
+        return self.n > 1 and self.cost > EPSILON * self.n
+
+
+@dataclass
+class GroupTree:
+    nodes: dict[int, Node] = field(default_factory=dict)
+
+
+def _write(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/farpoint/grouped-bisecting/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _summaries(rows: DataFrame, group: str, cols: Sequence[str], node: str) -> list:
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs += [F.sum(c).alias(f"_s{j}") for j, c in enumerate(cols)]
+    aggs += [F.sum(F.col(c) * F.col(c)).alias(f"_q{j}") for j, c in enumerate(cols)]
+    return rows.groupBy(group, node).agg(*aggs).collect()
+
+
+def _node_from(row, d: int) -> Node:
+    return Node(int(row["_n"]), [float(row[f"_s{j}"]) for j in range(d)], [float(row[f"_q{j}"]) for j in range(d)])
+
+
+def _split_start(node: Node) -> tuple[list[float], list[float]]:
+    c = node.centre
+    spread = [max(q / node.n - (s / node.n) ** 2, 0.0) for s, q in zip(node.sums, node.sumsq)]
+    length = math.sqrt(sum(spread)) or 1.0
+    direction = [math.sqrt(v) / length for v in spread]
+    step = 1e-4 * max(math.sqrt(sum(x * x for x in c)), 1.0)
+    return [x + step * v for x, v in zip(c, direction)], [x - step * v for x, v in zip(c, direction)]
+
+
+def _to_split(tree: GroupTree, active: list[int], needed: int) -> tuple[list[int], list[int]]:
+    """(nodes split at this level, nodes that stay leaves), largest first, as bisecting k-means does."""
+    divisible = [i for i in active if tree.nodes[i].divisible]
+    divisible.sort(key=lambda i: (-tree.nodes[i].n, i))
+    split = divisible[:max(needed, 0)]
+    return split, [i for i in active if i not in split]
+
+
+def leaves_for(tree: GroupTree, k: int) -> list[int]:
+    """Leaf ids of the k-leaf bisecting tree, read off the grown tree."""
+    needed, active, leaves = k - 1, [1], []
+    while active and needed > 0:
+        split, stay = _to_split(tree, active, needed)
+        split = [i for i in split if tree.nodes[i].children is not None]
+        leaves += [i for i in stay] + [i for i in active if i not in split and i not in stay]
+        needed -= len(split)
+        active = [c for i in split for c in tree.nodes[i].children]
+    return sorted(set(leaves + active))
+
+
+def _assign_child(cols: Sequence[str]) -> Column:
+    """Child id (2 * node or 2 * node + 1) by the nearer of the two centres held in ``_c``."""
+    d = len(cols)
+
+    def dist(offset: int) -> str:
+        return " + ".join(f"(`{c}` - _c[{offset + j}]) * (`{c}` - _c[{offset + j}])" for j, c in enumerate(cols))
+    return F.expr(f"_node * 2 + CASE WHEN {dist(d)} < {dist(0)} THEN 1 ELSE 0 END")
+
+
+def _sql_double(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)" if math.isfinite(v) else f"CAST('{v}' AS DOUBLE)"
+
+
+def _sql_key(g, i: int, gtype: str) -> str:
+    group_literal = f"'{g}'" if isinstance(g, str) else repr(g)
+    return f"named_struct('g', CAST({group_literal} AS {gtype}), 'n', CAST({int(i)} AS BIGINT))"
+
+
+def _centre_lookup(plan: dict, gtype: str) -> Column:
+    """Map literal (group, node) -> [left centre..., right centre...] for the nodes being split.
+
+    Written as one SQL expression so a large plan is built in a single call.
+    """
+    entries = ", ".join(f"{_sql_key(g, i, gtype)}, array({', '.join(_sql_double(v) for v in left + right)})"
+                        for (g, i), (left, right) in plan.items())
+    return F.expr(f"map({entries})")
+
+
+def grow_trees(rows: DataFrame, group: str, cols: Sequence[str], max_leaves: int,
+               max_iter: int = 20) -> tuple[dict[object, GroupTree], DataFrame]:
+    """Grow one bisecting tree per group; returns the trees and the rows with their final ``_node``."""
+    from pyspark import StorageLevel
+
+    spark = rows.sparkSession
+    d = len(cols)
+    gtype = dict(rows.dtypes)[group]
+    key = F.struct(F.col(group).cast(gtype).alias("g"), F.col("_node").alias("n"))
+    current = _write(rows.withColumn("_node", F.lit(1).cast("long")), "level-0")
+    trees: dict[object, GroupTree] = {}
+    for r in _summaries(current, group, cols, "_node"):
+        trees.setdefault(r[group], GroupTree()).nodes[1] = _node_from(r, d)
+    if len(trees) * (2 * max_leaves) > MAX_MODEL_NODES:
+        raise ValueError(f"{len(trees)} groups exceed the model bound of {MAX_MODEL_NODES} nodes")
+    needed = {g: max_leaves - 1 for g in trees}
+    active = {g: [1] for g in trees}
+    level = 0
+    while True:
+        plan: dict[tuple[object, int], tuple[list[float], list[float]]] = {}
+        for g, tree in trees.items():
+            split, _ = _to_split(tree, active[g], needed[g])
+            for i in split:
+                plan[(g, i)] = _split_start(tree.nodes[i])
+        if not plan:
+            break
+        level += 1
+        cached = current.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for _ in range(max_iter - 1):
+                moving = (cached.withColumn("_c", F.try_element_at(_centre_lookup(plan, gtype), key))
+                                .where(F.col("_c").isNotNull())
+                                .withColumn("_child", _assign_child(cols)))
+                stats = {(r[group], int(r["_child"])): _node_from(r, d)
+                         for r in _summaries(moving, group, cols, "_child")}
+                previous = dict(plan)
+                for (g, i), (left, right) in list(plan.items()):
+                    lnode, rnode = stats.get((g, 2 * i)), stats.get((g, 2 * i + 1))
+                    plan[(g, i)] = (lnode.centre if lnode else left, rnode.centre if rnode else right)
+                if plan == previous:
+                    # A fixed point: further Lloyd steps would reproduce the same centres.
+                    break
+            assigned = (cached.withColumn("_c", F.try_element_at(_centre_lookup(plan, gtype), key))
+                              .withColumn("_node", F.when(F.col("_c").isNotNull(), _assign_child(cols))
+                                          .otherwise(F.col("_node")))
+                              .drop("_c"))
+            current = _write(assigned, f"level-{level}")
+        finally:
+            cached.unpersist()
+        children = {(r[group], int(r["_node"])): _node_from(r, d)
+                    for r in _summaries(current.where(F.col("_node") >= 2 ** level), group, cols, "_node")}
+        collapsed = []
+        for g, tree in trees.items():
+            split, _ = _to_split(tree, active[g], needed[g])
+            made = []
+            for i in split:
+                kids = [c for c in (2 * i, 2 * i + 1) if (g, c) in children]
+                if len(kids) == 2:
+                    for c in kids:
+                        tree.nodes[c] = children[(g, c)]
+                    tree.nodes[i].children = (2 * i, 2 * i + 1)
+                    made += kids
+                else:
+                    # Every row went the same way: the node stays a leaf and its rows move back.
+                    collapsed += [(g, c) for c in kids]
+            needed[g] -= len(made) // 2
+            active[g] = made
+        if collapsed:
+            back = F.expr(f"map({', '.join(f'{_sql_key(g, c, gtype)}, true' for g, c in collapsed)})")
+            current = _write(current.withColumn("_node", F.when(F.try_element_at(back, key).isNotNull(),
+                                                                F.shiftright("_node", 1)).otherwise(F.col("_node"))),
+                             f"level-{level}-fixed")
+    return trees, current
+
+
+def sweep_silhouettes(trees: dict[object, GroupTree], rows: DataFrame, group: str, cols: Sequence[str],
+                      ks: Sequence[int]) -> DataFrame:
+    """(group, k, n_leaves, silhouette) for every group and k, from the grown trees and the rows' final nodes."""
+    spark = rows.sparkSession
+    gtype = dict(rows.dtypes)[group]
+    leaf_rows = []
+    for g, tree in trees.items():
+        for k in ks:
+            for label, leaf in enumerate(leaves_for(tree, k)):
+                leaf_rows.append((g, int(k), int(leaf), label))
+    leafmap = spark.createDataFrame(leaf_rows, f"{group} {gtype}, k int, _leaf long, label int")
+    # The node and its ancestors: the id shifted right by 0 .. depth bits (root = 1).
+    ancestors = F.expr("transform(sequence(0, length(bin(_node)) - 1), j -> shiftright(_node, j))")
+    exploded = rows.select(group, *cols, F.explode(ancestors).alias("_leaf"))
+    # One row per (group, k, leaf): bounded by the model size.
+    labelled = exploded.join(F.broadcast(leafmap), [group, "_leaf"]).drop("_leaf")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)]
+    aggs += [F.var_pop(c).alias(f"v{j}") for j, c in enumerate(cols)]
+    stats = labelled.groupBy(group, "k", "label").agg(*aggs).select(
+        group, "k", F.struct(F.col("label"), F.col("n"), F.array(*[F.col(f"m{j}") for j in range(len(cols))])
+                             .alias("m"),
+                             sum((F.col(f"v{j}") for j in range(len(cols))), F.lit(0.0)).alias("spread"))
+        .alias("s"))
+    per_model = stats.groupBy(group, "k").agg(F.collect_list("s").alias("groups"))
+    x = F.array(*[F.col(c).cast("double") for c in cols])
+    with_groups = labelled.join(F.broadcast(per_model), [group, "k"]).withColumn("_x", x)
+
+    def mean_sq(s):
+        return F.aggregate(F.zip_with(F.col("_x"), s["m"], lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                           lambda acc, v: acc + v) + s["spread"]
+
+    dists = F.transform("groups", lambda s: F.struct(s["label"].alias("label"), s["n"].alias("n"),
+                                                     mean_sq(s).alias("d")))
+    scored = with_groups.withColumn("_d", dists)
+    own = F.filter("_d", lambda e: e["label"] == F.col("label"))[0]
+    other = F.array_min(F.transform(F.filter("_d", lambda e: e["label"] != F.col("label")), lambda e: e["d"]))
+    a = own["d"] * own["n"] / (own["n"] - 1)
+    s = (F.when(F.size("_d") < 2, F.lit(None).cast("double"))
+          .when(own["n"] <= 1, F.lit(0.0))
+          .when(a == other, F.lit(0.0))
+          .otherwise((other - a) / F.greatest(a, other)))
+    return scored.withColumn("_s", s).groupBy(group, "k").agg(
+        F.max(F.size("_d")).alias("n_leaves"), F.avg("_s").alias("silhouette"))

@@ -14,7 +14,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,11 +106,17 @@ def auto_cluster(df_vec: DataFrame, cols: Sequence[str], algorithm: str = BISECT
 
 
 def prepare(df: DataFrame, cols: Sequence[str], key: str | None = None) -> DataFrame:
-    """Vectorise and persist the training rows once for all fits of a sweep.
+    """Write the training rows once as a table in the shared folder and vectorise the reader.
 
-    The rows are spread over the default parallelism (hashed on ``key`` when
-    given) so that every fit uses all task slots whatever the input layout.
+    The written table cuts the lineage (a lost executor re-reads files instead
+    of recomputing versions and windows), every fit of a sweep reads the same
+    partitions, and each MLlib fit keeps its own deserialised vectors while it
+    iterates.  ``key`` is accepted for callers that name the row key.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    df = df.repartition(slots, key) if key else df.repartition(slots)
-    return vectorize(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    import uuid
+
+    from farpoint.workspace import shared_dir
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/farpoint/training-rows/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return vectorize(spark.read.parquet(path), cols)

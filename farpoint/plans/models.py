@@ -226,38 +226,27 @@ SITE_MIN_ROWS = 500
 SAMPLE_ROWS = 20_000
 
 
-def cluster_per_site(spark: SparkSession, data_dir: str, min_rows: int = SITE_MIN_ROWS,
-                     parallelism: int = 4) -> DataFrame:
-    """Independent bisecting auto-clustering of each site with at least ``min_rows`` training rows.
+def cluster_per_site(spark: SparkSession, data_dir: str, min_rows: int = SITE_MIN_ROWS) -> DataFrame:
+    """Independent bisecting auto-clustering of every site with at least ``min_rows`` training rows.
 
-    T is persisted once; each site's sweep is a set of MLlib jobs over its own
-    slice, and sites are submitted from a pool of driver threads.  A site
-    where no k scores positive gets null k and silhouette.
+    All sites are fitted together: one bisecting tree per site grown by grouped
+    aggregates, and the silhouette of every (site, k) from one more pass.  A
+    site where no k scores positive gets null k and silhouette.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    from farpoint.operators.selection import best_k
+    from farpoint.operators.grouped_bisecting import grow_trees, sweep_silhouettes
 
     run = RunFolder(spark, "cluster_per_site")
-    vec = _training_vectors(spark, data_dir)
-    try:
-        sizes = vec.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows")).where(
-            F.col("n_rows") >= min_rows).collect()
-
-        def one(site):
-            rows = vec.where(F.col("site_id") == site["site_id"])
-            points = k_sweep(rows, LENGTHS, BISECTING, K_RANGE, parallelism=1)
-            try:
-                k, s = best_k([(p.k, p.silhouette) for p in points])
-            except ValueError:
-                k, s = None, None
-            return site["site_id"], site["n_rows"], k, s
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, sorted(sizes, key=lambda r: -r["n_rows"])))
-    finally:
-        vec.unpersist()
-    out = spark.createDataFrame(results, "site_id long, n_rows long, k int, silhouette double")
-    return run.write(out, "per_site")
+    train = training_set(spark, data_dir, ["record_id", "ingested_at", "site_id", *LENGTHS])
+    sizes = train.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= min_rows)
+    rows = train.join(sizes.select("site_id"), "site_id").select("site_id", *LENGTHS)
+    trees, final_rows = grow_trees(rows, "site_id", LENGTHS, max(K_RANGE))
+    scores = run.write(sweep_silhouettes(trees, final_rows, "site_id", LENGTHS, K_RANGE), "sweep")
+    positive = scores.where((F.col("silhouette") > 0) & ~F.isnan("silhouette"))
+    # Greatest silhouette first, then the smaller k: the minimum of (-silhouette, k).
+    best = positive.groupBy("site_id").agg(
+        F.min(F.struct((-F.col("silhouette")).alias("neg"), F.col("k"))).alias("_best"))
+    return run.write(sizes.join(best, "site_id", "left").select(
+        "site_id", "n_rows", F.col("_best.k").alias("k"), (-F.col("_best.neg")).alias("silhouette")), "per_site")
 
 
 def sampled_k_sweep(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS,

@@ -1,0 +1,109 @@
+"""Grouped bisecting k-means against a NumPy run of the same algorithm, group by group."""
+
+import math
+
+import numpy as np
+import pytest
+
+from farpoint.operators.grouped_bisecting import GroupTree, Node, grow_trees, leaves_for, sweep_silhouettes
+from farpoint.operators.silhouette import silhouette_summary
+
+COLS = ["x", "y"]
+
+
+def numpy_bisecting(x: np.ndarray, k: int, max_iter: int = 20):
+    """Level-by-level bisecting with the same start and stopping rules; returns a label per row."""
+    labels = np.ones(len(x), dtype=np.int64)
+
+    def summary(idx):
+        pts = x[labels == idx]
+        return len(pts), pts.sum(axis=0), (pts * pts).sum(axis=0)
+
+    needed, active = k - 1, [1]
+    while active and needed > 0:
+        info = {i: summary(i) for i in active}
+        divisible = [i for i in active
+                     if info[i][0] > 1 and (info[i][2] - info[i][1] ** 2 / info[i][0]).sum() > 1e-12 * info[i][0]]
+        divisible.sort(key=lambda i: (-info[i][0], i))
+        split = divisible[:needed]
+        new_active = []
+        for i in split:
+            n, s, q = info[i]
+            c = s / n
+            spread = np.maximum(q / n - c * c, 0.0)
+            length = math.sqrt(spread.sum()) or 1.0
+            v = np.sqrt(spread) / length
+            step = 1e-4 * max(math.sqrt((c * c).sum()), 1.0)
+            left, right = c + step * v, c - step * v
+            mask = labels == i
+            pts = x[mask]
+            for it in range(max_iter):
+                go_right = ((pts - right) ** 2).sum(axis=1) < ((pts - left) ** 2).sum(axis=1)
+                if it == max_iter - 1:
+                    break
+                new_left = pts[~go_right].mean(axis=0) if (~go_right).any() else left
+                new_right = pts[go_right].mean(axis=0) if go_right.any() else right
+                if np.array_equal(new_left, left) and np.array_equal(new_right, right):
+                    break
+                left, right = new_left, new_right
+            if go_right.all() or (~go_right).all():
+                continue
+            child = np.where(go_right, 2 * i + 1, 2 * i)
+            labels[mask] = child
+            new_active += [2 * i, 2 * i + 1]
+            needed -= 1
+        active = new_active
+    return labels
+
+
+@pytest.fixture(scope="module")
+def grouped_rows(spark):
+    rnd = np.random.default_rng(5)
+    rows = []
+    for g, centres in [(1, [(0, 0), (6, 0), (0, 9), (7, 8)]), (2, [(0, 0), (20, 20)]), (3, [(1, 1)])]:
+        for cx, cy in centres:
+            for _ in range(40):
+                rows.append((g, float(cx + rnd.normal()), float(cy + rnd.normal())))
+    rows += [(4, 2.0, 2.0)] * 5  # a group of identical points cannot be split
+    return rows
+
+
+def test_trees_match_numpy(spark, grouped_rows):
+    df = spark.createDataFrame(grouped_rows, "g long, x double, y double")
+    trees, final = grow_trees(df, "g", COLS, 10)
+    got = {}
+    for r in final.collect():
+        got.setdefault(r["g"], []).append(((r["x"], r["y"]), r["_node"]))
+    for g in {r[0] for r in grouped_rows}:
+        pts = [(x, y) for gg, x, y in grouped_rows if gg == g]
+        x = np.array(pts)
+        labels = numpy_bisecting(x, 10)
+        expected = sorted(zip(pts, labels.tolist()))
+        assert sorted(got[g]) == expected
+        assert len(leaves_for(trees[g], 10)) == len(set(labels.tolist()))
+
+
+def test_sweep_silhouettes_equal_exact(spark, grouped_rows):
+    df = spark.createDataFrame(grouped_rows, "g long, x double, y double")
+    trees, final = grow_trees(df, "g", COLS, 6)
+    scores = {(r["g"], r["k"]): (r["n_leaves"], r["silhouette"])
+              for r in sweep_silhouettes(trees, final, "g", COLS, [3, 4, 5]).collect()}
+    for k in [3, 4, 5]:
+        labels = numpy_bisecting(np.array([(x, y) for g, x, y in grouped_rows if g == 1]), k)
+        pts = [(x, y, int(lab)) for (g, x, y), lab in
+               zip([r for r in grouped_rows if r[0] == 1], labels.tolist())]
+        exact = silhouette_summary(spark.createDataFrame(pts, "x double, y double, label long"), COLS, "label")
+        n_leaves, s = scores[(1, k)]
+        assert n_leaves == k
+        assert math.isclose(s, exact.collect()[0]["silhouette"], rel_tol=1e-9, abs_tol=1e-12)
+    assert scores[(4, 3)] == (1, None)
+
+
+def test_leaves_for_largest_first():
+    def node(n):
+        return Node(n, [float(n), 0.0], [float(n) * 3.0, 1.0])
+    tree = GroupTree({1: node(10), 2: node(6), 3: node(4), 4: node(3), 5: node(3), 6: node(2), 7: node(2)})
+    tree.nodes[1].children, tree.nodes[2].children, tree.nodes[3].children = (2, 3), (4, 5), (6, 7)
+    assert leaves_for(tree, 2) == [2, 3]
+    assert leaves_for(tree, 3) == [3, 4, 5]
+    assert leaves_for(tree, 4) == [4, 5, 6, 7]
