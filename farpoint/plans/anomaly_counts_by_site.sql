@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 WITH t AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) AS rn

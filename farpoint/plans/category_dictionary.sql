@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 WITH pairs AS (
     SELECT 'species' AS column_name, species AS label FROM measurements WHERE species IS NOT NULL
     UNION ALL SELECT 'instrument', instrument FROM measurements WHERE instrument IS NOT NULL

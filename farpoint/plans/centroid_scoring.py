@@ -1,4 +1,4 @@
-"""Scoring against fixed reference centres: the species centroids of training.
+"""Scoring against fixed centres: the species centroids of training.
 
 The centroids (one per normalised species spelling) are computed once by a
 grouped aggregate over T, brought to the driver behind a size bound and

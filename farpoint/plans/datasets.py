@@ -53,5 +53,5 @@ def species_centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def species_centres(spark: SparkSession, data_dir: str) -> Centres:
-    """Species centroids of the training set as reference centres keyed by species_key."""
+    """Species centroids of the training set as fixed centres keyed by species_key."""
     return collect_centres(species_centroid_table(spark, data_dir), "species_key", LENGTHS)

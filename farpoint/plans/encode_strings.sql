@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 WITH
 c1 AS (SELECT specimen_tag AS label, count(*) AS n FROM measurements WHERE specimen_tag IS NOT NULL GROUP BY 1),
 d1 AS (SELECT label, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS DOUBLE) AS code FROM c1),

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 WITH v AS (SELECT DISTINCT record_id, ingested_at, sepal_length_cm, sepal_width_cm, petal_length_cm,
                            petal_width_cm FROM measurements)
 SELECT record_id, ingested_at,

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 SELECT 'sepal_length_cm' AS column_name, count(*) AS n_rows,
        count(*) FILTER (WHERE sepal_length_cm IS NULL) AS n_null,
        count(*) FILTER (WHERE isnan(CAST(sepal_length_cm AS DOUBLE))) AS n_nan,

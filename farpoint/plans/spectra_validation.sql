@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 SELECT record_id, scan_no, scanned_at, CAST(len(band_values) AS INTEGER) AS n_bands,
   CASE WHEN band_values IS NULL THEN 'null_list'
        WHEN len(band_values) <> 24 THEN 'wrong_length'

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving measurement versions.
 
 Sources are file streams; the registered jobs point them at a table file so
-the whole table arrives (as one batch).  Reference centres (species
+the whole table arrives (as one batch).  Fixed centres (species
 centroids, or a saved k-means model) are computed before the stream starts
 and stay fixed.
 """

@@ -1,2 +1,2 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- Expected result in DuckDB SQL, over the same tables registered as views under their names.
 SELECT DISTINCT ON (record_id, ingested_at) * FROM measurements
