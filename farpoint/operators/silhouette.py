@@ -17,13 +17,14 @@ into the plan as literals, behind the same size bound as centres.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.distance import sq_distance
-from farpoint.operators.centres import MAX_INLINE_CENTRES
+from farpoint.operators.centres import MAX_DRIVER_CENTRES, MAX_INLINE_CENTRES
 
 
 @dataclass
@@ -39,9 +40,9 @@ def group_statistics(df: DataFrame, cols: Sequence[str], label: str) -> list[Gro
     aggs += [F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
     aggs += [F.var_pop(c).alias(f"_v{i}") for i, c in enumerate(cols)]
     rows = (df.where(F.col(label).isNotNull()).groupBy(label).agg(*aggs)
-              .limit(MAX_INLINE_CENTRES + 1).collect())
-    if len(rows) > MAX_INLINE_CENTRES:
-        raise ValueError(f"silhouette over more than {MAX_INLINE_CENTRES} groups is not supported")
+              .limit(MAX_DRIVER_CENTRES + 1).collect())
+    if len(rows) > MAX_DRIVER_CENTRES:
+        raise ValueError(f"silhouette over more than {MAX_DRIVER_CENTRES} groups is not supported")
     d = len(cols)
     stats = [GroupStats(r[0], int(r[1]), [float(r[2 + i]) for i in range(d)],
                         float(sum(r[2 + d + i] for i in range(d)))) for r in rows]
@@ -49,15 +50,8 @@ def group_statistics(df: DataFrame, cols: Sequence[str], label: str) -> list[Gro
     return stats
 
 
-def with_silhouette(df: DataFrame, cols: Sequence[str], label: str,
-                    stats: list[GroupStats] | None = None) -> DataFrame:
-    """Append ``silhouette`` (per row) and ``nearest_other`` (the group giving b).
-
-    Rows with a null label are dropped.  Fails with fewer than two groups.
-    """
-    stats = stats if stats is not None else group_statistics(df, cols, label)
-    if len(stats) < 2:
-        raise ValueError(f"silhouette needs at least two groups, found {len(stats)}")
+def _partial_terms(cols: Sequence[str], label: str, stats: list[GroupStats]) -> tuple[Column, Column, Column]:
+    """(own a or null, own group size or null, struct(d, key) of the nearest other group) over ``stats``."""
     lab = F.col(label)
     own_a: Column = F.lit(None).cast("double")
     own_n: Column = F.lit(None).cast("long")
@@ -69,10 +63,10 @@ def with_silhouette(df: DataFrame, cols: Sequence[str], label: str,
         own_n = F.when(lab == F.lit(g.label), F.lit(g.n)).otherwise(own_n)
         others.append(F.struct(F.when(lab == F.lit(g.label), F.lit(float("inf"))).otherwise(dist).alias("d"),
                                F.lit(g.label).alias("key")))
-    scored = (df.where(lab.isNotNull())
-                .withColumn("_a", own_a)
-                .withColumn("_n_own", own_n)
-                .withColumn("_b", F.array_min(F.array(*others))))
+    return own_a, own_n, F.array_min(F.array(*others))
+
+
+def _finish(scored: DataFrame) -> DataFrame:
     a, b = F.col("_a"), F.col("_b.d")
     s = (F.when(F.col("_n_own") <= 1, F.lit(0.0))
           .when(a == b, F.lit(0.0))
@@ -82,6 +76,34 @@ def with_silhouette(df: DataFrame, cols: Sequence[str], label: str,
                   .drop("_a", "_b", "_n_own"))
 
 
+def with_silhouette(df: DataFrame, cols: Sequence[str], label: str,
+                    stats: list[GroupStats] | None = None, row_key: str | Sequence[str] | None = None) -> DataFrame:
+    """Append ``silhouette`` (per row) and ``nearest_other`` (the group giving b).
+
+    Rows with a null label are dropped.  Fails with fewer than two groups.
+    Up to ``MAX_INLINE_CENTRES`` groups the statistics are literals in one
+    projection; more groups are taken in chunks whose partial results (own a,
+    nearest other) are combined by a grouped aggregate on ``row_key``.
+    """
+    stats = stats if stats is not None else group_statistics(df, cols, label)
+    if len(stats) < 2:
+        raise ValueError(f"silhouette needs at least two groups, found {len(stats)}")
+    rows = df.where(F.col(label).isNotNull())
+    if len(stats) <= MAX_INLINE_CENTRES:
+        own_a, own_n, nearest = _partial_terms(cols, label, stats)
+        return _finish(rows.withColumn("_a", own_a).withColumn("_n_own", own_n).withColumn("_b", nearest))
+    if row_key is None:
+        raise ValueError(f"a silhouette over more than {MAX_INLINE_CENTRES} groups needs a unique row key")
+    keys = [row_key] if isinstance(row_key, str) else list(row_key)
+    parts = []
+    for i in range(0, len(stats), MAX_INLINE_CENTRES):
+        own_a, own_n, nearest = _partial_terms(cols, label, stats[i:i + MAX_INLINE_CENTRES])
+        parts.append(rows.select(*keys, own_a.alias("_a"), own_n.alias("_n_own"), nearest.alias("_b")))
+    combined = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(
+        F.max("_a").alias("_a"), F.max("_n_own").alias("_n_own"), F.min("_b").alias("_b"))
+    return _finish(rows.join(combined, keys))
+
+
 def mean_silhouette(df: DataFrame, cols: Sequence[str], label: str) -> tuple[int, int, float]:
     """(rows, groups, mean silhouette) over rows with a non-null label."""
     stats = group_statistics(df, cols, label)
