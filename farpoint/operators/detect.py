@@ -15,7 +15,14 @@ from farpoint.operators.selection import prepare
 
 def fit_and_flag(train: DataFrame, holdout: DataFrame, cols: Sequence[str], algorithm: str, k: int,
                  radius: float = 2.0, seed: int = 1, key: str | None = None) -> DataFrame:
-    """Held-out rows whose smallest squared distance to any fitted centre exceeds radius^2."""
+    """Held-out rows whose smallest squared distance to any fitted centre exceeds radius^2.
+
+    Rows with a null, NaN or infinite feature can be neither fitted nor scored
+    and are left out of both sets.
+    """
+    from farpoint.functions.columns import all_finite
+    finite = all_finite(list(cols))
+    train, holdout = train.where(finite), holdout.where(finite)
     vec = prepare(train, cols, key)
     try:
         model = fit(vec, algorithm, k, seed)
