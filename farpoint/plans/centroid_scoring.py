@@ -173,3 +173,18 @@ def quantile_threshold_anomalies(spark: SparkSession, data_dir: str, p: float =
     """Scoring rows above the approximate 99th percentile of distance."""
     scored = scored_scoring_set(spark, data_dir).select("record_id", "distance")
     return quantile_rule(scored, p).select("record_id", "distance", "threshold")
+
+
+def anomaly_rate_by_collector(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Scored rows and radius anomalies per collector (null collector is its own group).
+
+    A collector with many anomalies often records in the wrong unit; collectors
+    are heavily skewed, so the counts are pre-aggregated before the shuffle.
+    """
+    valid, _ = latest_split(spark, data_dir, "new_measurements",
+                            ["record_id", "collector", "ingested_at", *LENGTHS])
+    scored = score(valid, species_centres(spark, data_dir))
+    return (scored.groupBy("collector")
+                  .agg(F.count(F.lit(1)).alias("n_scored"),
+                       F.count_if(F.col("sq_distance") > F.lit(radius * radius)).alias("n_anomalies"))
+                  .withColumn("anomaly_rate", F.col("n_anomalies") / F.col("n_scored")))

@@ -107,3 +107,22 @@ def approx_distinct_categories(spark: SparkSession, data_dir: str, rsd: float =
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+
+
+def species_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw species spellings per normalised key: how many, how often, and the most common one.
+
+    Sizing help before encoding: each variant becomes its own dictionary code
+    unless the text is normalised first.
+    """
+    from farpoint.functions.columns import normalized_key
+    rows = read_table(spark, data_dir, "measurements", ["species"]).where(F.col("species").isNotNull())
+    spellings = rows.groupBy(normalized_key("species").alias("species_key"), "species").agg(
+        F.count(F.lit(1)).alias("_n"))
+    # Most rows first, then the smaller text: the minimum of (-rows, text).
+    return spellings.groupBy("species_key").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sum("_n").alias("n_rows"),
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("species").alias("text"))).alias("_top")) \
+        .select("species_key", "n_spellings", "n_rows", F.col("_top.text").alias("main_spelling"),
+                (-F.col("_top.neg") / F.col("n_rows")).alias("main_share"))
