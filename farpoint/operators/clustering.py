@@ -12,7 +12,6 @@ from typing import Sequence
 
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +39,6 @@ def vectorize(df: DataFrame, cols: Sequence[str], out: str = "features") -> Data
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
-def vectorize_array(df: DataFrame, array_col: str, out: str = "features") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(array_col).cast("array<double>")))
-
-
 def fit(df: DataFrame, algorithm: str, k: int, seed: int = DEFAULT_SEED, max_iter: int = DEFAULT_MAX_ITER,
         tol: float = DEFAULT_TOL, features: str = "features"):
     """Fit one model on a vector column; k-means uses k-means|| initialisation."""

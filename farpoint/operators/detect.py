@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farpoint.operators.anomalies import radius_rule
 from farpoint.operators.centres import attach_nearest

@@ -104,14 +104,6 @@ def with_silhouette(df: DataFrame, cols: Sequence[str], label: str,
     return _finish(rows.join(combined, keys))
 
 
-def mean_silhouette(df: DataFrame, cols: Sequence[str], label: str) -> tuple[int, int, float]:
-    """(rows, groups, mean silhouette) over rows with a non-null label."""
-    stats = group_statistics(df, cols, label)
-    scored = with_silhouette(df, cols, label, stats)
-    row = scored.agg(F.count(F.lit(1)), F.avg("silhouette")).collect()[0]
-    return int(row[0]), len(stats), float(row[1])
-
-
 def silhouette_summary(df: DataFrame, cols: Sequence[str], label: str,
                        stats: list[GroupStats] | None = None) -> DataFrame:
     """One row: n_rows, n_labels, silhouette (mean over rows with a label)."""

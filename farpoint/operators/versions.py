@@ -30,11 +30,3 @@ def split_valid(df: DataFrame, features: list[str] = LENGTHS) -> tuple[DataFrame
     """(rows whose features are all finite, the rest for quarantine)."""
     ok = all_finite(features)
     return df.where(ok), df.where(~ok)
-
-
-def training_rows(measurements: DataFrame, features: list[str] = LENGTHS) -> DataFrame:
-    """Each record's latest version, kept only when all features are finite.
-
-    An older version never stands in for an invalid latest one.
-    """
-    return split_valid(latest_versions(measurements), features)[0]
