@@ -182,3 +182,49 @@ def test_nearest_chunked_equals_inline(spark, monkeypatch):
     chunked = {r["id"]: (r["sq_distance"], r["key"])
                for r in cen.attach_nearest(df, ["x", "y"], centres, "key", row_key="id").collect()}
     assert chunked == inline
+
+
+def test_csv_inference_types(spark):
+    import os
+    import tempfile
+    from farpoint.sources.csv_files import read_csv
+    folder = tempfile.mkdtemp(prefix="infer-")
+    path = os.path.join(folder, "f1.csv")
+    with open(path, "w") as f:
+        f.write("i,l,dec,d,b,dt,ts,s,e,mix\n"
+                "1,3000000000,123456789012345678901234,1.5,true,2024-01-01,2024-01-01 10:00:00,a,,1\n"
+                "2,1,1,2,false,2024-01-02,2024-01-02 10:00:00,b,,NA\n")
+    types = [t for _, t in read_csv(spark, path).dtypes]
+    assert types == ["int", "bigint", "decimal(24,0)", "double", "boolean", "date", "timestamp", "string",
+                     "string", "string"]
+
+
+def test_existing_output_column_is_rejected(spark):
+    df = spark.createDataFrame([("a", 1.0)], "c string, c_index double")
+    with pytest.raises(ValueError):
+        apply_dictionaries(df, fit_dictionaries(df, ["c"]), ["c"])
+    with pytest.raises(ValueError):
+        vectorize(spark.createDataFrame([(1.0, 2.0)], "features double, x double"), ["x"])
+
+
+def test_unsupported_features_raise(spark):
+    import datetime
+    ts = spark.createDataFrame([(datetime.datetime(2024, 1, 1), 1.0)], "t timestamp, x double")
+    with pytest.raises(Exception):
+        vectorize(ts, ["t", "x"]).collect()
+    inf = spark.createDataFrame([(float("inf"), 1.0), (1.0, 2.0), (3.0, 1.0)], "a double, b double")
+    with pytest.raises(Exception):
+        fit(vectorize(inf, ["a", "b"]), "kMeans", 2)
+    empty = spark.createDataFrame([], "a double, b double")
+    with pytest.raises(Exception):
+        fit(vectorize(empty, ["a", "b"]), "kMeans", 2)
+
+
+def test_scoring_plans_have_no_python(spark, sf0001):
+    from farpoint.plans import centroid_scoring
+    for job in (centroid_scoring.nearest_center_distance, centroid_scoring.anomaly_counts_by_site,
+                centroid_scoring.training_outliers):
+        job(spark, sf0001).createOrReplaceTempView("scored_plan")
+        plan = spark.sql("EXPLAIN EXTENDED SELECT * FROM scored_plan").collect()[0][0]
+        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "Scan parquet" in plan
