@@ -85,7 +85,7 @@ def radius_sweep(spark: SparkSession, data_dir: str, radii: list[float] = RADIUS
                      for i, r in enumerate(radii)])
     return (counts.select("n_scored", F.inline(rows))
                   .select("radius", "n_scored", "n_anomalies",
-                          (F.col("n_anomalies") / F.col("n_scored")).alias("share")))
+                          F.try_divide(F.col("n_anomalies"), F.col("n_scored")).alias("share")))
 
 
 def _site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
