@@ -89,3 +89,10 @@ def test_train_and_detect_rescored_by_brute_force(spark, sf0001):
     sweep = run.read("sweep").collect()
     assert sorted(r["k"] for r in sweep) == list(range(3, 11))
     assert all(r["k"] == out[0]["k"] for r in out)
+
+
+def test_approx_silhouette_on_a_real_sample(spark, sf001):
+    exact = separation.silhouette_by_species(spark, sf001).collect()[0]["silhouette"]
+    # error 0.05 needs about 4,200 rows, so here only part of the table is sampled.
+    approx = separation.approx_silhouette(spark, sf001, error=0.05).collect()[0]["silhouette"]
+    assert abs(approx - exact) <= 0.05
