@@ -65,11 +65,12 @@ def _write(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _summaries(rows: DataFrame, group: str, cols: Sequence[str], node: str) -> list:
+def _summaries(rows: DataFrame, group: str, cols: Sequence[str], node: str, limit: int | None = None) -> list:
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.sum(c).alias(f"_s{j}") for j, c in enumerate(cols)]
     aggs += [F.sum(F.col(c) * F.col(c)).alias(f"_q{j}") for j, c in enumerate(cols)]
-    return rows.groupBy(group, node).agg(*aggs).collect()
+    summary = rows.groupBy(group, node).agg(*aggs)
+    return (summary.limit(limit) if limit is not None else summary).collect()
 
 
 def _node_from(row, d: int) -> Node:
@@ -144,10 +145,11 @@ def grow_trees(rows: DataFrame, group: str, cols: Sequence[str], max_leaves: int
     key = F.struct(F.col(group).cast(gtype).alias("g"), F.col("_node").alias("n"))
     current = _write(rows.withColumn("_node", F.lit(1).cast("long")), "level-0")
     trees: dict[object, GroupTree] = {}
-    for r in _summaries(current, group, cols, "_node"):
+    max_groups = MAX_MODEL_NODES // (2 * max_leaves)
+    for r in _summaries(current, group, cols, "_node", limit=max_groups + 1):
         trees.setdefault(r[group], GroupTree()).nodes[1] = _node_from(r, d)
-    if len(trees) * (2 * max_leaves) > MAX_MODEL_NODES:
-        raise ValueError(f"{len(trees)} groups exceed the model bound of {MAX_MODEL_NODES} nodes")
+    if len(trees) > max_groups:
+        raise ValueError(f"more than {max_groups} groups exceed the model bound of {MAX_MODEL_NODES} nodes")
     needed = {g: max_leaves - 1 for g in trees}
     active = {g: [1] for g in trees}
     level = 0
