@@ -36,7 +36,7 @@ class _AutoClusterParams(Params):
 
     def __init__(self):
         super().__init__()
-        self._setDefault(algorithm=BISECTING, kMin=3, kMax=10, seed=1, predictionCol="prediction", parallelism=4)
+        self._setDefault(algorithm=BISECTING, kMin=3, kMax=10, seed=1, predictionCol="prediction", parallelism=8)
 
 
 class AutoCluster(Estimator, _AutoClusterParams):
@@ -44,7 +44,7 @@ class AutoCluster(Estimator, _AutoClusterParams):
 
     @keyword_only
     def __init__(self, *, inputCols: Sequence[str] | None = None, algorithm: str = BISECTING, kMin: int = 3,
-                 kMax: int = 10, seed: int = 1, predictionCol: str = "prediction", parallelism: int = 4):
+                 kMax: int = 10, seed: int = 1, predictionCol: str = "prediction", parallelism: int = 8):
         super().__init__()
         self._set(**self._input_kwargs)
 

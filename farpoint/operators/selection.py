@@ -22,6 +22,10 @@ from farpoint.operators.clustering import (BISECTING, algorithm_name, assign, fi
 from farpoint.operators.silhouette import group_statistics, with_silhouette
 
 K_RANGE = tuple(range(3, 11))
+# Session setting for how many fits of a sweep run at once.  Each running fit keeps its own
+# deserialised copy of the training vectors, so memory grows with it; 8 covers k = 3..10.
+SWEEP_PARALLELISM_CONF = "farpoint.sweep.parallelism"
+DEFAULT_SWEEP_PARALLELISM = 8
 SWEEP_SCHEMA = "k int, n_centers int, silhouette double, cost double"
 
 
@@ -48,7 +52,7 @@ def score_model(df_vec: DataFrame, cols: Sequence[str], model) -> tuple[int, flo
 
 
 def k_sweep(df_vec: DataFrame, cols: Sequence[str], algorithm: str, ks: Sequence[int] = K_RANGE,
-            seed: int = 1, parallelism: int = 4) -> list[SweepPoint]:
+            seed: int = 1, parallelism: int | None = None) -> list[SweepPoint]:
     """Fit and score each k; ``df_vec`` must hold the feature columns and ``features``."""
     algo = algorithm_name(algorithm)
 
@@ -57,6 +61,8 @@ def k_sweep(df_vec: DataFrame, cols: Sequence[str], algorithm: str, ks: Sequence
         n_centers, sil, cost = score_model(df_vec, cols, model)
         return SweepPoint(k, n_centers, sil, cost, model)
 
+    if parallelism is None:
+        parallelism = int(df_vec.sparkSession.conf.get(SWEEP_PARALLELISM_CONF, str(DEFAULT_SWEEP_PARALLELISM)))
     workers = max(1, min(parallelism, len(ks)))
     if workers == 1:
         return [one(k) for k in ks]
@@ -97,7 +103,7 @@ class AutoClusterResult:
 
 
 def auto_cluster(df_vec: DataFrame, cols: Sequence[str], algorithm: str = BISECTING,
-                 ks: Sequence[int] = K_RANGE, seed: int = 1, parallelism: int = 4) -> AutoClusterResult:
+                 ks: Sequence[int] = K_RANGE, seed: int = 1, parallelism: int | None = None) -> AutoClusterResult:
     """Sweep k, keep the best; the winning model is the sweep's own fit (same rows, same seed)."""
     points = k_sweep(df_vec, cols, algorithm, ks, seed, parallelism)
     k, s = best_k([(p.k, p.silhouette) for p in points])
