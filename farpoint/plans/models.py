@@ -1,8 +1,9 @@
 """Clustering jobs on the training measurements (four unscaled lengths).
 
-T is materialised once per job (vectorised, persisted) and released when the
-job's result is written.  Model fits are MLlib's; labels, costs and
-silhouettes are literal expressions over the persisted rows.
+T is written once per job as a table in the shared folder and read back
+vectorised, so every fit of a sweep reads the same partitions and a lost
+executor re-reads files.  Model fits are MLlib's; labels, costs and
+silhouettes are literal expressions over those rows.
 """
 
 from __future__ import annotations
