@@ -76,3 +76,15 @@ def test_agreement_perfect(spark):
     table = spark.createDataFrame([(0, "a", 5), (1, "b", 7), (2, None, 3)], "cluster int, species_key string, n long")
     row = agreement(table).collect()[0]
     assert row["purity"] == 1.0 and math.isclose(row["adjusted_rand"], 1.0)
+
+
+def test_cluster_per_site_laws(spark, sf001):
+    rows = models.cluster_per_site(spark, sf001).collect()
+    train = training_set(spark, sf001, ["record_id", "ingested_at", "site_id", *LENGTHS])
+    sizes = {r["site_id"]: r["count"] for r in train.groupBy("site_id").count().collect()}
+    assert {r["site_id"] for r in rows} == {s for s, n in sizes.items() if n >= 500}
+    for r in rows:
+        assert r["n_rows"] == sizes[r["site_id"]]
+        assert (r["k"] is None) == (r["silhouette"] is None)
+        if r["k"] is not None:
+            assert 3 <= r["k"] <= 10 and 0 < r["silhouette"] <= 1
