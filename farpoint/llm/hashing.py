@@ -87,17 +87,16 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 @dataclass
 class Words:
-    """``hashes`` of all words in order; text ``i`` owns words ``first[i]`` to ``first[i + 1]``."""
+    """``hashes`` of all words in order; text ``i`` owns words ``first[i]`` to ``first[i + 1]``.
+
+    Words lie at bytes ``starts`` to ``ends`` of the lower-cased texts, of which text ``i`` begins at ``texts[i]``.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
-    data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-
-    def owner(self) -> np.ndarray:
-        """Each word's text."""
-        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+    texts: np.ndarray
 
 
 def words(texts: pa.Array) -> Words:
@@ -115,7 +114,7 @@ def words(texts: pa.Array) -> Words:
     stops[edges - 1] = inside[edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     hashes = range_hashes(prefix_hashes(data), starts, ends)
-    return Words(hashes, np.searchsorted(starts, offsets), data, starts, ends)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, offsets)
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.llm import jaccard_join
-from farpoint.sources.tables import table
+from farpoint.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates, links and copies of every document."""
-    return jaccard_join.near_duplicates(table(spark, data_dir, "documents"))
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
