@@ -3,11 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farpoint.llm import jaccard_join
+from farpoint.llm import decontaminate, jaccard_join, mixing, quality
 from farpoint.sources.tables import read_table
 
+#: Documents with a lower score are rejected.
+KEEP_SCORE = 0.3
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
+    texts = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return quality.fit(texts.join(labels, "doc_id").where(~quality.held_out("doc_id")), label_column="quality")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it was held out from learning."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    scored = quality.score(docs, quality_model(spark, data_dir))
+    return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the passages."""
+    return decontaminate.contaminated(read_table(spark, data_dir, "documents"),
+                                      read_table(spark, data_dir, "benchmark"))
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates, links and copies of every document."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix with source weights 1, 2, 3 in turn takes from every document."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
