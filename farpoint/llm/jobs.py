@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import decontaminate, jaccard_join, mixing, quality
+from farpoint.llm import archive, decontaminate, jaccard_join, licences, mixing, pseudonyms, quality, repeated_units, top_k
 from farpoint.sources.tables import read_table
+from farpoint.workspace import RunFolder
 
 #: Documents with a lower score are rejected.
 KEEP_SCORE = 0.3
 
 
+#: Key of the registered job.  Jobs on real data take theirs from a secret store.
+DEMO_KEY = "change-me"
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
@@ -27,6 +37,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth embedding."""
+    return top_k.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the passages."""
     return decontaminate.contaminated(read_table(spark, data_dir, "documents"),
@@ -38,6 +53,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and describe each page's record and whole payload."""
+    folder = RunFolder(spark, "page_archive").table_path("warc")
+    archive.write_archives(read_table(spark, data_dir, "pages"), folder)
+    whole = archive.restore(archive.read_archives(spark, folder))
+    return whole.select(archive.page_id(F.col("record_id")).alias("page_id"),
+                        F.octet_length("payload").cast("long").alias("payload_bytes"),
+                        archive.payload_digest(F.col("payload")).alias("payload_digest"), "record_type",
+                        archive.page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms, and how many were replaced."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return pseudonyms.pseudonymise(docs, DEMO_KEY, count_column="n_replaced")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has."""
+    return repeated_units.remove_repeated_units(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes from every document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))

@@ -37,7 +37,7 @@ NOTICES = {
 
 def grams(text: Column, words: int = WORDS) -> Column:
     """Hashes of every ``words`` words in a row, without regard to case and punctuation; null if there are fewer."""
-    parts = F.filter(F.split(F.lower(text), r"[^a-z0-9\u0080-￿]+"), lambda w: w != "")
+    parts = F.filter(F.split(F.lower(text), r"[^a-z0-9\x{80}-\x{10FFFF}]+"), lambda w: w != "")
     return F.transform(F.array(parts), lambda p: F.when(
         F.size(p) >= words,
         F.transform(F.sequence(F.lit(1), F.size(p) - words + 1), lambda i: F.xxhash64(F.slice(p, i, words)))))[0]
@@ -54,7 +54,8 @@ def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, id_c
 
     One row per id and template: ``licence``, ``containment`` (the highest in any window),
     ``first_word`` and ``last_word``, the word numbers (from 0) of the best window, the
-    first if several tie.  A window has at most four times the n-grams of its template, so
+    first if several tie.  Of templates found in the same words, as with versions of one
+    licence, only the most contained is returned.  A window has at most four times the n-grams of its template, so
     a template inside it has a similarity of a quarter at least and meets it in one of 32
     bands with probability 0.9999.
 
@@ -80,9 +81,13 @@ def find_licences(docs: DataFrame, templates: dict[str, str] | None = None, id_c
              .select("id", "length", "first_word", "part", F.posexplode(minima(F.col("part"), bands)).alias("band", "least")))
     sought = wanted.select("licence", "template", "length", F.posexplode(minima(F.col("template"), bands)).alias("band", "least"))
     share = F.size(F.array_intersect("template", "part")) / F.size("template")
-    best = F.max(F.struct(F.col("share"), -F.col("first_word"), F.size("part").alias("n"))).alias("best")
-    return (bound.join(sought, ["length", "band", "least"]).withColumn("share", share).where(F.col("share") >= containment)
-            .groupBy("id", "licence").agg(best)
-            .select(F.col("id").alias(id_column), "licence", F.col("best.share").alias("containment"),
-                    (-F.col("best.col2")).alias("first_word"),
-                    (-F.col("best.col2") + F.col("best.n") + WORDS - 2).alias("last_word")))
+    best = F.max(F.struct(F.col("share"), (-F.col("first_word")).alias("at"), F.size("part").alias("n"))).alias("best")
+    found = (bound.join(sought, ["length", "band", "least"]).withColumn("share", share).where(F.col("share") >= containment)
+             .groupBy("id", "licence").agg(best)
+             .select("id", "licence", F.col("best.share").alias("containment"), (-F.col("best.at")).alias("first_word"),
+                     (F.col("best.n") - F.col("best.at") + WORDS - 2).alias("last_word")))
+    # At most one row per template and text.  Where two share words, as versions of a licence do, the better stays.
+    rows = found.groupBy("id").agg(F.collect_list(F.struct(*found.columns[1:])).alias("all"))
+    kept = F.filter("all", lambda m: ~F.exists("all", lambda o: (o["containment"] > m["containment"])
+                                               & (o["first_word"] <= m["last_word"]) & (o["last_word"] >= m["first_word"])))
+    return rows.select(F.col("id").alias(id_column), F.inline(kept))

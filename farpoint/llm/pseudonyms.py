@@ -102,8 +102,8 @@ def _card(found: Column, key: str) -> Column:
     """All digits but the last are permuted and the check digit is computed anew."""
     body = permute_text(F.substring(_digits(found), F.lit(1), F.length(_digits(found)) - 1), key, (DIGITS,))
     full = let(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(b, c.cast("string"))),
-                                        lambda n: F.luhn_check(n))[0])
-    return F.when(F.luhn_check(_digits(found)), _refill(found, full)).otherwise(found)
+                                        lambda n: F.call_function("luhn_check", n))[0])
+    return F.when(F.call_function("luhn_check", _digits(found)), _refill(found, full)).otherwise(found)
 
 
 def _phone(found: Column, key: str) -> Column:

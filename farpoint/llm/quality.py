@@ -189,6 +189,7 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lab
 def score(docs: DataFrame, model: QualityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
     """Append the probability that a text is good.  Null and empty texts get the score of a text without n-grams."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
+    docs = docs.drop(score_column)
     names = docs.columns
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +198,7 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text", score
                 scores = shared.value.scores(part.column(text_column))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*names, score_column])
 
-    return docs.mapInArrow(judge, docs.drop(score_column).schema.add(score_column, "double"))
+    return docs.mapInArrow(judge, docs.schema.add(score_column, "double"))
 
 
 def held_out(id_column: str, folds: int = 5) -> Column:
