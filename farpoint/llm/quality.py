@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from farpoint.llm import hashing
 
@@ -198,7 +199,7 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text", score
                 scores = shared.value.scores(part.column(text_column))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*names, score_column])
 
-    return docs.mapInArrow(judge, docs.schema.add(score_column, "double"))
+    return docs.mapInArrow(judge, StructType([*docs.schema, StructField(score_column, DoubleType())]))
 
 
 def held_out(id_column: str, folds: int = 5) -> Column:
