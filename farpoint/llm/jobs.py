@@ -25,8 +25,7 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
-    texts = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return quality.fit(texts.join(labels, "doc_id").where(~quality.held_out("doc_id")), label_column="quality")
+    return quality.fit(read_table(spark, data_dir, "documents"), labels.where(~quality.held_out("doc_id")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

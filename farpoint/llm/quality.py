@@ -1,9 +1,10 @@
 """A text quality classifier: Naive Bayes features for a support vector machine.
 
 A text is the set of its n-grams, hashed to a fixed number of features.  Each feature is
-scaled by the log ratio of its smoothed counts in good and bad texts, counted by Spark
-over every training row.  A linear hinge-loss model on these features is then fitted by
-dual coordinate descent on a bounded sample, and its margin is mapped to a probability.
+scaled by the log ratio of its smoothed counts in good and bad texts.  A linear hinge-loss
+model on these features is then fitted by dual coordinate descent, and its margin is mapped
+to a probability.  Fitting takes a bounded sample of labels; scoring reads every text once
+and shuffles nothing.
 
 N-grams are words, pairs of words, runs of four characters and marks for a word repeated
 two, three or five times in a row, so layout, symbols and repetition count as well as
@@ -76,26 +77,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(*text_features(texts)) + self.shift, -30, 30)))
 
 
-def _log_ratios(labelled: DataFrame, smoothing: float) -> np.ndarray:
-    """Log ratio of each feature's share among good texts to its share among bad texts, over all rows."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << FEATURE_BITS), np.int64)
-        for batch in batches:
-            for part in hashing.slices(batch, "text"):
-                features, first = text_features(part.column("text"))
-                good = np.repeat(part.column("label").to_numpy(zero_copy_only=False), np.diff(first)) == 1
-                counts[1] += np.bincount(features[good], minlength=counts.shape[1])
-                counts[0] += np.bincount(features[~good], minlength=counts.shape[1])
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[0][used], counts[1][used])],
-                                         names=["feature", "bad", "good"])
-
-    counted = (labelled.mapInArrow(count, "feature bigint, bad bigint, good bigint")
-               .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
-    totals = np.full((2, 1 << FEATURE_BITS), smoothing)
-    for k, name in enumerate(("bad", "good")):
-        totals[k, counted["feature"].to_numpy()] += counted[name].to_numpy()
-    shares = totals / totals.sum(axis=1, keepdims=True)
+def _log_ratios(sets: list[np.ndarray], good: np.ndarray, smoothing: float) -> np.ndarray:
+    """Log ratio of each feature's share among good texts to its share among bad texts."""
+    shares = []
+    for side in (False, True):
+        own = [s for s, g in zip(sets, good, strict=True) if g == side]
+        counts = np.bincount(np.concatenate(own), minlength=1 << FEATURE_BITS) + smoothing
+        shares.append(counts / counts.sum())
     return np.log(shares[1] / shares[0])
 
 
@@ -144,23 +132,22 @@ def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "label", max_rows: int = 12_000,
-        cost: float = 1.0, rounds: int = 20, smoothing: float = 1.0) -> QualityModel:
-    """Fit the classifier on rows whose label is 1 (good) or 0 (bad); other labels and null texts are left out.
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+        label_column: str = "quality", max_rows: int = 12_000, cost: float = 1.0, rounds: int = 20,
+        smoothing: float = 1.0) -> QualityModel:
+    """Fit the classifier on texts whose label is 1 (good) or 0 (bad); other labels and null texts are left out.
 
-    All rows enter the class ratios.  The support vector machine sees a sample of at most
-    about ``max_rows`` of them, chosen by a hash of the text so that reruns agree; a fifth
-    of the sample is kept from it for the calibration of scores.  Without rows of both
-    classes there is nothing to learn: every score is then the smoothed share of good rows.
+    It learns from about ``max_rows`` labels at most, chosen by a hash of the id so that
+    reruns agree.  Only these labels travel to the texts, so no text is shuffled.  A fifth
+    of them is kept from the support vector machine for the calibration of scores.
+    Without texts of both classes there is nothing to learn: every score is then the
+    smoothed share of good ones.
     """
-    rows = (labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-            .where("text is not null and label in (0, 1)"))
-    n, n_good = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if n_good in (0, n):
-        return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 0.0, float(np.log((n_good + 1) / (n - n_good + 1))))
-    ratios = _log_ratios(rows, smoothing)
-    share = min(1.0, max_rows / n)
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    usable = labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
+    share = min(1.0, max_rows / max(1, usable.count()))
+    chosen = usable.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < round(share * 1_000_000)).dropDuplicates(["_id"])
+    rows = (docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).where("text is not null")
+            .join(F.broadcast(chosen), "_id").select("label", "text"))  # at most about max_rows labels
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,20 +156,23 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lab
                 sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(features, pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("label"), sets], names=["label", "features"])
 
-    sample = chosen.mapInArrow(gather, "label int, features array<int>").toArrow().combine_chunks()
+    sample = rows.mapInArrow(gather, "label int, features array<int>").toArrow().combine_chunks()
     good = sample["label"].to_numpy() == 1
+    if good.all() or not good.any():
+        return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
     sets = [x.values.to_numpy() for x in sample["features"]]
     order = np.lexsort(([len(s) for s in sets], [int(s.sum()) for s in sets]))  # not by arrival
     good, sets = good[order], [sets[i] for i in order]
     kept = np.arange(len(sets)) % 5 == 0
-    if len(set(good[~kept])) < 2:
+    if len(set(good[~kept])) < 2 or len(set(good[kept])) < 2:
         kept[:] = False
-    weights, bias = _descend([(s, np.sqrt(max(1, len(s)))) for s, k in zip(sets, kept, strict=True) if not k],
-                             np.where(good[~kept], 1.0, -1.0), ratios, cost, rounds)
+    learned = [s for s, k in zip(sets, kept, strict=True) if not k]
+    ratios = _log_ratios(learned, good[~kept], smoothing)
+    weights, bias = _descend([(s, np.sqrt(max(1, len(s)))) for s in learned], np.where(good[~kept], 1.0, -1.0), ratios, cost, rounds)
     model = QualityModel(weights * ratios, bias, 1.0, 0.0)
-    judged = kept if len(set(good[kept])) == 2 else ~kept
-    sizes = np.cumsum([0] + [len(s) for s, j in zip(sets, judged, strict=True) if j])
-    margins = model.margins(np.concatenate([s for s, j in zip(sets, judged, strict=True) if j]), sizes)
+    judged = kept if kept.any() else ~kept
+    own = [s for s, j in zip(sets, judged, strict=True) if j]
+    margins = model.margins(np.concatenate(own), np.cumsum([0] + [len(s) for s in own]))
     model.slope, model.shift = _calibrate(margins, good[judged])
     return model
 
