@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import archive, decontaminate, jaccard_join, licences, mixing, pseudonyms, quality, repeated_units, top_k
+from farpoint.llm import archive, decontaminate, jaccard_join, licences, mixing, pseudonyms, quality, repeated_text, repeated_units, top_k
 from farpoint.sources.tables import read_table
 from farpoint.workspace import RunFolder
 
@@ -74,6 +74,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_units.remove_repeated_units(read_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    left = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes from every document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))
