@@ -102,8 +102,8 @@ def _cut(length: int):
                 whole = data.tobytes()
                 pieces = [whole[a:b] for a, b in zip(begin.tolist(), (begin + strings + length - 1).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), *[runs.field(n) for n in ("key", "often", "start", "lead", "strings")],
-                     pa.array(pieces, pa.binary())], names=["id", "key", "often", "start", "lead", "strings", "piece"])
+                    [part.column("id").take(pa.array(row)), *[runs.field(n) for n in ("bucket", "start", "lead", "strings")],
+                     pa.array(pieces, pa.binary())], names=["id", "bucket", "start", "lead", "strings", "piece"])
     return cut
 
 
@@ -200,21 +200,20 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     run = RunFolder(docs.sparkSession, "repeated_text")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     places = texts.mapInArrow(_find_anchors(length), "id bigint, key bigint, start int, lead smallint, strings smallint")
-    again = run.write(places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                      .select("key", (F.col("n") > bucket_rows).alias("often"), "n"), "anchors")
-    total = again.where("not often").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    buckets = max(1, -(-total // bucket_rows))
+    again = run.write(places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
+    often = F.col("n") > bucket_rows
+    total = again.agg(F.coalesce(F.sum(F.when(~often, F.col("n"))), F.lit(0))).first()[0]
+    bucket = F.when(~often, F.pmod("key", F.lit(max(1, -(-total // bucket_rows))))).cast("int")
 
-    runs = (places.join(again.select("key", "often"), "key")
-            .groupBy("id").agg(F.collect_list(F.struct("key", "often", "start", "lead", "strings")).alias("runs"))
+    runs = (places.join(again.select("key", bucket.alias("bucket")), "key")
+            .groupBy("id").agg(F.collect_list(F.struct("bucket", "start", "lead", "strings")).alias("runs"))
             .withColumnRenamed("id", "_id"))
     around = run.write(texts.join(runs, F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "runs").mapInArrow(
-        _cut(length), "id bigint, key bigint, often boolean, start int, lead smallint, strings smallint, piece binary"), "pieces")
+        _cut(length), "id bigint, bucket int, start int, lead smallint, strings smallint, piece binary"), "pieces")
 
     ranges = "id bigint, begin bigint, end bigint"
-    sorted_ranges = (around.where("not often").withColumn("bucket", F.pmod("key", F.lit(buckets)))
-                     .groupBy("bucket").applyInArrow(_compare(length), ranges))
-    strings = (around.where("often").select("id", "start", "piece", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("k"))
+    sorted_ranges = (around.where("bucket is not null").groupBy("bucket").applyInArrow(_compare(length), ranges))
+    strings = (around.where("bucket is null").select("id", "start", "piece", F.explode(F.sequence(F.lit(0), F.col("strings") - 1)).alias("k"))
                .select("id", (F.col("start") + F.col("k")).cast("long").alias("begin"),
                        F.unhex(F.md5(F.substring("piece", F.col("k") + 1, F.lit(length)))).alias("digest")))
     oldest = strings.groupBy("digest").agg(F.min(F.struct("id", "begin")).alias("oldest"))
