@@ -1,16 +1,12 @@
 """Centres as driver-side parameters, and nearest-centre scoring.
 
 A set of centres is a model: k cluster centres or one centroid per category.
-It is collected behind an explicit size bound.  Up to ``MAX_INLINE_CENTRES``
-centres are written into the plan as literals (pure arithmetic per row).  More
-centres are scored chunk by chunk and the per-chunk minima are combined by a
-grouped ``min`` on the row key, which keeps every row and every centre exact
-without ever pairing rows with centres in a join.
+It is collected behind an explicit size bound and written into the plan as
+literals, so rows are scored in one pass without a join or a shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +14,6 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.distance import nearest_struct
 
-MAX_INLINE_CENTRES = 512
 MAX_DRIVER_CENTRES = 100_000
 
 Centres = list[tuple[object, list[float]]]
@@ -48,25 +43,9 @@ def centres_from_vectors(vectors: Sequence[Sequence[float]]) -> Centres:
 
 
 def attach_nearest(df: DataFrame, cols: Sequence[str], centres: Centres,
-                   key_name: str = "nearest_key", dist_name: str = "sq_distance",
-                   row_key: str | Sequence[str] | None = None) -> DataFrame:
-    """Add the smallest squared distance to any centre and that centre's key.
-
-    Ties go to the smaller key.  ``row_key`` (unique per row) is required only
-    when there are more than ``MAX_INLINE_CENTRES`` centres.
-    """
-    if len(centres) <= MAX_INLINE_CENTRES:
-        return (df.withColumn("_nearest", nearest_struct(cols, centres))
-                  .withColumn(dist_name, F.col("_nearest.sq_distance"))
-                  .withColumn(key_name, F.col("_nearest.key"))
-                  .drop("_nearest"))
-    if row_key is None:
-        raise ValueError(f"scoring against more than {MAX_INLINE_CENTRES} centres needs a unique row key")
-    keys = [row_key] if isinstance(row_key, str) else list(row_key)
-    chunks = [centres[i:i + MAX_INLINE_CENTRES] for i in range(0, len(centres), MAX_INLINE_CENTRES)]
-    parts = [df.select(*keys, nearest_struct(cols, chunk).alias("_nearest")) for chunk in chunks]
-    best = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(F.min("_nearest").alias("_nearest"))
-    return (df.join(best, keys)
+                   key_name: str = "nearest_key", dist_name: str = "sq_distance") -> DataFrame:
+    """Add the smallest squared distance to any centre and that centre's key.  Ties go to the smaller key."""
+    return (df.withColumn("_nearest", nearest_struct(cols, centres))
               .withColumn(dist_name, F.col("_nearest.sq_distance"))
               .withColumn(key_name, F.col("_nearest.key"))
               .drop("_nearest"))

@@ -8,6 +8,8 @@ centre of a fitted model, by a fixed radius or by mean + n_sigma * sigma.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Sequence
 
 from pyspark import keyword_only
@@ -106,13 +108,19 @@ class AnomalyDetector:
             raise ValueError("give exactly one of radius and n_sigma")
         self.cols, self.radius, self.n_sigma = list(input_cols), radius, n_sigma
 
-    def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
-        """Add ``sq_distance`` and ``distance`` to the nearest centre (and its id as ``nearest_cluster``)."""
-        return (attach_nearest(df, self.cols, self.centres, "nearest_cluster", "sq_distance", row_key=key)
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``sq_distance`` and ``distance`` to the nearest centre (and its id as ``nearest_cluster``).
+
+        A row with a null or NaN feature has no distance and stops the job; quarantine such rows first.
+        """
+        missing = reduce(or_, [F.col(c).isNull() | F.isnan(F.col(c).cast("double")) for c in self.cols])
+        checked = F.when(missing, F.raise_error(F.lit(f"null or NaN among the features {self.cols}"))).otherwise(F.col("sq_distance"))
+        return (attach_nearest(df, self.cols, self.centres, "nearest_cluster", "sq_distance")
+                .withColumn("sq_distance", checked)
                 .withColumn("distance", F.sqrt("sq_distance")))
 
-    def detect(self, df: DataFrame, key: str | None = None) -> DataFrame:
-        scored = self.score(df, key)
+    def detect(self, df: DataFrame) -> DataFrame:
+        scored = self.score(df)
         if self.radius is not None:
             return radius_rule(scored, self.radius)
         return sigma_rule(scored, self.n_sigma)

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.distance import sq_distance
-from farpoint.operators.centres import MAX_DRIVER_CENTRES, MAX_INLINE_CENTRES
+from farpoint.functions.distance import MAX_INLINE_CENTRES, key_type, literal_rows, sq_distance
+from farpoint.operators.centres import MAX_DRIVER_CENTRES
 
 
 @dataclass
@@ -53,6 +54,8 @@ def group_statistics(df: DataFrame, cols: Sequence[str], label: str) -> list[Gro
 def _partial_terms(cols: Sequence[str], label: str, stats: list[GroupStats]) -> tuple[Column, Column, Column]:
     """(own a or null, own group size or null, struct(d, key) of the nearest other group) over ``stats``."""
     lab = F.col(label)
+    if len(stats) > MAX_INLINE_CENTRES:
+        return _walked_terms(cols, lab, stats)
     own_a: Column = F.lit(None).cast("double")
     own_n: Column = F.lit(None).cast("long")
     others = []
@@ -66,6 +69,21 @@ def _partial_terms(cols: Sequence[str], label: str, stats: list[GroupStats]) ->
     return own_a, own_n, F.array_min(F.array(*others))
 
 
+def _walked_terms(cols: Sequence[str], lab: Column, stats: list[GroupStats]) -> tuple[Column, Column, Column]:
+    """The same terms from one literal that each row walks through, for many groups."""
+    groups = literal_rows([{"label": g.label, "n": g.n, "mean": g.mean, "spread": g.spread} for g in stats],
+                          f"label: {key_type([g.label for g in stats])}, n: bigint, mean: array<double>, spread: double")
+
+    def distance(g: Column) -> Column:
+        return reduce(add, [(F.col(c) - g["mean"][j]) * (F.col(c) - g["mean"][j]) for j, c in enumerate(cols)]) + g["spread"]
+
+    own = F.filter(groups, lambda g: g["label"] == lab)
+    own_a = F.transform(own, lambda g: F.when(g["n"] > 1, distance(g) * (g["n"] / (g["n"] - 1))).otherwise(0.0))
+    nearest = F.array_min(F.transform(groups, lambda g: F.struct(
+        F.when(g["label"] == lab, float("inf")).otherwise(distance(g)).alias("d"), g["label"].alias("key"))))
+    return F.get(own_a, 0), F.get(own, 0)["n"], nearest
+
+
 def _finish(scored: DataFrame) -> DataFrame:
     a, b = F.col("_a"), F.col("_b.d")
     s = (F.when(F.col("_n_own") <= 1, F.lit(0.0))
@@ -76,32 +94,18 @@ def _finish(scored: DataFrame) -> DataFrame:
                   .drop("_a", "_b", "_n_own"))
 
 
-def with_silhouette(df: DataFrame, cols: Sequence[str], label: str,
-                    stats: list[GroupStats] | None = None, row_key: str | Sequence[str] | None = None) -> DataFrame:
+def with_silhouette(df: DataFrame, cols: Sequence[str], label: str, stats: list[GroupStats] | None = None) -> DataFrame:
     """Append ``silhouette`` (per row) and ``nearest_other`` (the group giving b).
 
-    Rows with a null label are dropped.  Fails with fewer than two groups.
-    Up to ``MAX_INLINE_CENTRES`` groups the statistics are literals in one
-    projection; more groups are taken in chunks whose partial results (own a,
-    nearest other) are combined by a grouped aggregate on ``row_key``.
+    Rows with a null label are dropped.  Fails with fewer than two groups.  The
+    statistics of all groups are literals, so this is one projection.
     """
     stats = stats if stats is not None else group_statistics(df, cols, label)
     if len(stats) < 2:
         raise ValueError(f"silhouette needs at least two groups, found {len(stats)}")
-    rows = df.where(F.col(label).isNotNull())
-    if len(stats) <= MAX_INLINE_CENTRES:
-        own_a, own_n, nearest = _partial_terms(cols, label, stats)
-        return _finish(rows.withColumn("_a", own_a).withColumn("_n_own", own_n).withColumn("_b", nearest))
-    if row_key is None:
-        raise ValueError(f"a silhouette over more than {MAX_INLINE_CENTRES} groups needs a unique row key")
-    keys = [row_key] if isinstance(row_key, str) else list(row_key)
-    parts = []
-    for i in range(0, len(stats), MAX_INLINE_CENTRES):
-        own_a, own_n, nearest = _partial_terms(cols, label, stats[i:i + MAX_INLINE_CENTRES])
-        parts.append(rows.select(*keys, own_a.alias("_a"), own_n.alias("_n_own"), nearest.alias("_b")))
-    combined = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(
-        F.max("_a").alias("_a"), F.max("_n_own").alias("_n_own"), F.min("_b").alias("_b"))
-    return _finish(rows.join(combined, keys))
+    own_a, own_n, nearest = _partial_terms(cols, label, stats)
+    return _finish(df.where(F.col(label).isNotNull()).withColumn("_a", own_a).withColumn("_n_own", own_n)
+                     .withColumn("_b", nearest))
 
 
 def silhouette_summary(df: DataFrame, cols: Sequence[str], label: str,

@@ -9,11 +9,14 @@ aggregate partially before the exchange so a hot site or day costs nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import LENGTHS, normalized_key, utc_date
-from farpoint.functions.distance import sq_distance
+from farpoint.functions.distance import literal_rows
 from farpoint.operators.anomalies import (approx_quantiles, distance_statistics, quantile_rule, radius_rule,
                                           sigma_rule)
 from farpoint.operators.centres import Centres, attach_nearest
@@ -29,7 +32,7 @@ QUANTILE_PROBABILITIES = [0.5, 0.9, 0.99, 0.999]
 
 def score(df: DataFrame, centres: Centres) -> DataFrame:
     """Add sq_distance, distance and nearest_key (ties to the smaller key)."""
-    return (attach_nearest(df, LENGTHS, centres, "nearest_key", "sq_distance", row_key=["record_id"])
+    return (attach_nearest(df, LENGTHS, centres, "nearest_key", "sq_distance")
             .withColumn("distance", F.sqrt("sq_distance")))
 
 
@@ -113,12 +116,11 @@ def anomaly_daily_counts(spark: SparkSession, data_dir: str, radius: float = RAD
 
 def top_feature(centres: Centres, key_col: str = "nearest_key") -> "F.Column":
     """Name of the length whose squared gap to the nearest centre is largest (ties to the earlier)."""
-    key = F.col(key_col)
+    table = literal_rows([{"key": k, "center": vec} for k, vec in centres], "key: string, center: array<double>")
+    centre = F.get(F.filter(table, lambda c: c["key"] == F.col(key_col)), 0)["center"]
     gaps = []
     for j, c in enumerate(LENGTHS):
-        centre_j = F.lit(None).cast("double")
-        for k, vec in centres:
-            centre_j = F.when(key == F.lit(k), F.lit(vec[j])).otherwise(centre_j)
+        centre_j = F.get(centre, j)
         diff = F.col(c) - centre_j
         gaps.append(F.struct((diff * diff).alias("gap"), F.lit(-j).alias("order"), F.lit(c).alias("name")))
     return F.array_max(F.array(*gaps)).getField("name")
@@ -151,15 +153,11 @@ def nearest_species_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_species_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and mean squared distance of each species' rows to its own centroid."""
-    centres = species_centres(spark, data_dir)
-    key = normalized_key("species")
-    own = F.lit(None).cast("double")
-    for k, vec in centres:
-        own = F.when(key == F.lit(k), sq_distance(LENGTHS, vec)).otherwise(own)
     rows = training_set(spark, data_dir).where(F.col("species").isNotNull())
-    return (rows.select(key.alias("species_key"), own.alias("_d"))
-                .groupBy("species_key")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost"))
+    # The squared distances to a mean add up to n times the variances.
+    spread = reduce(add, [F.var_pop(c) for c in LENGTHS])
+    return (rows.groupBy(normalized_key("species").alias("species_key"))
+                .agg(F.count(F.lit(1)).alias("n"), (F.count(F.lit(1)) * spread).alias("cost"))
                 .withColumn("mean_sq_distance", F.col("cost") / F.col("n")))
 
 

@@ -18,7 +18,6 @@ from farpoint.workspace import RunFolder
 
 RADIUS = 2.0
 DECAY = 0.5
-STATE_SCHEMA = "record_id long, ingested_at timestamp, sq_distance double, is_anomaly boolean, n_versions long"
 
 
 def saved_centres(spark: SparkSession, path: str) -> Centres:
@@ -45,8 +44,8 @@ def incremental_score_restart(spark: SparkSession, data_dir: str, radius: float
 def merge_versions(state: DataFrame | None, batch: DataFrame, centres: Centres, radius: float = RADIUS) -> DataFrame:
     """Merge a batch of record versions into the keyed table (record_id -> latest version's flag).
 
-    Versions not newer than the stored one are ignored; the newest version of
-    each record decides its row: anomaly (valid and beyond the radius) or not.
+    The newest version of each record decides its row: anomaly (valid and beyond
+    the radius) or not.  ``n_versions`` counts all versions, in whatever order they come.
     """
     valid = all_finite(LENGTHS)
     versions = (batch.dropDuplicates(["record_id", "ingested_at"])
@@ -55,26 +54,14 @@ def merge_versions(state: DataFrame | None, batch: DataFrame, centres: Centres,
     versions = versions.select("record_id", "ingested_at", F.col("_near.sq_distance").alias("sq_distance"),
                                (F.col("_valid") & (F.col("_near.sq_distance") > F.lit(radius * radius)))
                                .alias("is_anomaly"))
+    latest = F.struct("ingested_at", "sq_distance", "is_anomaly")
+    merged = versions.groupBy("record_id").agg(F.max(latest).alias("_v"), F.collect_set("ingested_at").alias("seen"))
     if state is not None:
-        stored = state.select("record_id", F.col("ingested_at").alias("_stored_at"))
-        versions = versions.join(stored, "record_id", "left").where(
-            F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at"))).drop("_stored_at")
-    newest = versions.groupBy("record_id").agg(
-        F.max(F.struct("ingested_at", "sq_distance", "is_anomaly")).alias("_v"),
-        F.count(F.lit(1)).alias("_n_new"))
-    newest = newest.select("record_id", F.col("_v.ingested_at").alias("ingested_at"),
-                           F.col("_v.sq_distance").alias("sq_distance"),
-                           F.col("_v.is_anomaly").alias("is_anomaly"), "_n_new")
-    if state is None:
-        return newest.withColumnRenamed("_n_new", "n_versions")
-    merged = state.alias("s").join(newest.alias("b"), "record_id", "full")
-    has_new = F.col("b.ingested_at").isNotNull()
-    return merged.select(
-        "record_id",
-        F.when(has_new, F.col("b.ingested_at")).otherwise(F.col("s.ingested_at")).alias("ingested_at"),
-        F.when(has_new, F.col("b.sq_distance")).otherwise(F.col("s.sq_distance")).alias("sq_distance"),
-        F.when(has_new, F.col("b.is_anomaly")).otherwise(F.col("s.is_anomaly")).alias("is_anomaly"),
-        (F.coalesce(F.col("s.n_versions"), F.lit(0)) + F.coalesce(F.col("b._n_new"), F.lit(0))).alias("n_versions"))
+        # A record's few version times are kept, so a late older version counts once and changes nothing else.
+        stored = state.select("record_id", latest.alias("_v"), "seen")
+        merged = (stored.unionByName(merged).groupBy("record_id")
+                  .agg(F.max("_v").alias("_v"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")))
+    return merged.select("record_id", "_v.*", F.size("seen").cast("long").alias("n_versions"), "seen")
 
 
 def start_upsert(stream: DataFrame, centres: Centres, root: str, checkpoint: str, radius: float = RADIUS):

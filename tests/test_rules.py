@@ -158,7 +158,7 @@ def test_assembler_rejects_null(spark):
         fit(vectorize(df, ["a", "b"]), "kMeans", 2).clusterCenters()
 
 
-def test_silhouette_chunked_equals_inline(spark, monkeypatch):
+def test_silhouette_of_many_groups_equals_inline(spark, monkeypatch):
     import farpoint.operators.silhouette as sil
     rows = [(i, float(i % 7) + 0.1 * (i % 3), float(i % 5), f"g{i % 4}") for i in range(60)]
     df = spark.createDataFrame(rows, "id long, x double, y double, label string")
@@ -166,21 +166,21 @@ def test_silhouette_chunked_equals_inline(spark, monkeypatch):
               .collect()}
     monkeypatch.setattr(sil, "MAX_INLINE_CENTRES", 1)
     chunked = {r["id"]: (r["silhouette"], r["nearest_other"])
-               for r in sil.with_silhouette(df, ["x", "y"], "label", row_key="id").collect()}
+               for r in sil.with_silhouette(df, ["x", "y"], "label").collect()}
     assert chunked.keys() == inline.keys()
     for k in inline:
         assert math.isclose(inline[k][0], chunked[k][0], rel_tol=1e-12, abs_tol=1e-12)
         assert inline[k][1] == chunked[k][1]
 
 
-def test_nearest_chunked_equals_inline(spark, monkeypatch):
+def test_nearest_of_many_centres_equals_inline(spark, monkeypatch):
     import farpoint.operators.centres as cen
     centres = [(f"c{i}", [float(i), float(i % 3)]) for i in range(9)]
     df = spark.createDataFrame([(i, float(i % 11) - 1.0, float(i % 4)) for i in range(50)], "id long, x double, y double")
     inline = {r["id"]: (r["sq_distance"], r["key"]) for r in cen.attach_nearest(df, ["x", "y"], centres, "key").collect()}
-    monkeypatch.setattr(cen, "MAX_INLINE_CENTRES", 2)
+    monkeypatch.setattr("farpoint.functions.distance.MAX_INLINE_CENTRES", 2)
     chunked = {r["id"]: (r["sq_distance"], r["key"])
-               for r in cen.attach_nearest(df, ["x", "y"], centres, "key", row_key="id").collect()}
+               for r in cen.attach_nearest(df, ["x", "y"], centres, "key").collect()}
     assert chunked == inline
 
 
