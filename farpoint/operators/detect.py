@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from farpoint.operators.anomalies import radius_rule
 from farpoint.operators.centres import attach_nearest
 from farpoint.operators.clustering import fit, model_centres
-from farpoint.operators.selection import prepare
+from farpoint.operators.selection import training_vectors
 
 
 def fit_and_flag(train: DataFrame, holdout: DataFrame, cols: Sequence[str], algorithm: str, k: int,
@@ -22,11 +22,8 @@ def fit_and_flag(train: DataFrame, holdout: DataFrame, cols: Sequence[str], algo
     from farpoint.functions.columns import all_finite
     finite = all_finite(list(cols))
     train, holdout = train.where(finite), holdout.where(finite)
-    vec = prepare(train, cols, key)
-    try:
+    with training_vectors(train, cols) as vec:
         model = fit(vec, algorithm, k, seed)
-    finally:
-        vec.unpersist()
     scored = attach_nearest(holdout, cols, model_centres(model), "_cluster", "sq_distance").drop("_cluster")
     return radius_rule(scored, radius)
 

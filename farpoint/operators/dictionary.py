@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.ordering import ordered_index
 
-# Dictionaries with at most this many labels per column are broadcast to the join.
-BROADCAST_MAX_LABELS = 1_000_000
+#: Dictionaries of at most this many bytes are broadcast to the join; larger ones are joined by shuffle.
+BROADCAST_MAX_BYTES = 64_000_000
 
 
 def label_counts(df: DataFrame, columns: list[str], sequential: bool = False) -> DataFrame:
@@ -57,28 +57,40 @@ def fit_dictionaries(df: DataFrame, columns: list[str], sequential: bool = False
     return rank_labels(label_counts(df, columns, sequential))
 
 
-def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
-    return {r[0]: r[1] for r in dictionary.groupBy("column_name").count().collect()}
+def dictionary_sizes(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
+    """Labels and bytes of each column's dictionary."""
+    size = F.sum(F.octet_length("label") + 32)
+    return {r[0]: (r[1], r[2]) for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)), size).collect()}
 
 
-def apply_dictionaries(df: DataFrame, dictionary: DataFrame, columns: list[str],
-                       suffix: str = "_index", drop_original: bool = True) -> DataFrame:
-    """Append ``<column><suffix>`` codes; rows whose value is null or unknown are dropped.
+def apply_dictionaries(df: DataFrame, dictionary: DataFrame, columns: list[str], suffix: str = "_index",
+                       drop_original: bool = True, unseen: str = "skip") -> DataFrame:
+    """Append ``<column><suffix>`` codes; rows whose value is null are dropped.
 
-    Small dictionaries are broadcast; large ones go through a shuffled join
-    whose skewed keys adaptive execution splits.
+    A value without a code drops its row (``unseen="skip"``), fails the job (``"error"``) or gets
+    the number of labels as code (``"keep"``): a row with a new category may be the anomaly sought.
     """
+    if unseen not in ("skip", "error", "keep"):
+        raise ValueError(f"unseen must be skip, error or keep, not {unseen!r}")
     sizes = dictionary_sizes(dictionary)
     out = df
     for c in columns:
         target = f"{c}{suffix}"
         if target in out.columns:
             raise ValueError(f"output column {target} already exists")
+        labels, size = sizes.get(c, (0, 0))
         d = dictionary.where(F.col("column_name") == c).select(
             F.col("label").alias("_label"), F.col("code").alias(target))
-        if sizes.get(c, 0) <= BROADCAST_MAX_LABELS:
+        if size <= BROADCAST_MAX_BYTES:
             d = F.broadcast(d)
-        out = out.join(d, out[c].cast("string") == d["_label"], "inner").drop("_label")
+        known = out[c].cast("string") == d["_label"]
+        if unseen == "skip":
+            out = out.join(d, known).drop("_label")
+        else:
+            new = F.lit(float(labels)) if unseen == "keep" else F.raise_error(
+                F.concat(F.lit(f"{c} has a value that the dictionary lacks: "), F.col(c).cast("string"))).cast("double")
+            out = out.where(F.col(c).isNotNull()).join(d, known, "left").drop("_label")
+            out = out.withColumn(target, F.coalesce(target, new))
         if drop_original:
             out = out.drop(c)
     return out

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farpoint.operators.anomalies import radius_rule, sigma_rule
 from farpoint.operators.centres import Centres, attach_nearest
 from farpoint.operators.clustering import BISECTING, algorithm_name, assign, model_centres, vectorize
-from farpoint.operators.selection import SweepPoint, auto_cluster, prepare, sweep_frame
+from farpoint.operators.selection import SweepPoint, auto_cluster, sweep_frame, training_vectors
 
 
 class _AutoClusterParams(Params):
@@ -54,12 +54,9 @@ class AutoCluster(Estimator, _AutoClusterParams):
         cols = self.getOrDefault(self.inputCols)
         algorithm = algorithm_name(self.getOrDefault(self.algorithm))
         ks = range(self.getOrDefault(self.kMin), self.getOrDefault(self.kMax) + 1)
-        vec = prepare(dataset.select(*cols), cols)
-        try:
+        with training_vectors(dataset.select(*cols), cols) as vec:
             result = auto_cluster(vec, cols, algorithm, ks, self.getOrDefault(self.seed),
                                   self.getOrDefault(self.parallelism))
-        finally:
-            vec.unpersist()
         return AutoClusterModel(result.model, result.k, result.silhouette, result.sweep, cols,
                                 self.getOrDefault(self.predictionCol))
 

@@ -3,14 +3,16 @@
 For each k the model is fitted, the training rows are labelled by the
 model's rule, and the exact squared-Euclidean silhouette and the cost are
 computed in two passes (group statistics, then one aggregate).  Fits for
-different k are independent Spark jobs over the same persisted frame, so they
+different k are independent Spark jobs over the same written rows, so they
 are submitted from a small pool of driver threads and share the cluster.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -20,12 +22,14 @@ from pyspark.sql import functions as F
 from farpoint.operators.clustering import (BISECTING, algorithm_name, assign, fit, labelled_centre_sq_distance,
                                            model_centres, vectorize)
 from farpoint.operators.silhouette import group_statistics, with_silhouette
+from farpoint.workspace import temporary_table
 
 K_RANGE = tuple(range(3, 11))
 # Session setting for how many fits of a sweep run at once.  Each running fit keeps its own
-# deserialised copy of the training vectors, so memory grows with it; 8 covers k = 3..10.
+# deserialised copy of the training vectors, so memory grows with it.  Where all copies fit, 8 runs
+# k = 3..10 at once.
 SWEEP_PARALLELISM_CONF = "farpoint.sweep.parallelism"
-DEFAULT_SWEEP_PARALLELISM = 8
+DEFAULT_SWEEP_PARALLELISM = 2
 SWEEP_SCHEMA = "k int, n_centers int, silhouette double, cost double"
 
 
@@ -74,6 +78,10 @@ def sweep_frame(spark: SparkSession, points: Sequence[SweepPoint]) -> DataFrame:
     return spark.createDataFrame([(p.k, p.n_centers, p.silhouette, p.cost) for p in points], SWEEP_SCHEMA)
 
 
+class NoPositiveSilhouette(ValueError):
+    """No k separates the rows."""
+
+
 def best_k(scores: Sequence[tuple[int, float | None]]) -> tuple[int, float]:
     """Highest positive silhouette, ties to the smallest k; null and NaN never win."""
     best: tuple[int, float] | None = None
@@ -83,7 +91,7 @@ def best_k(scores: Sequence[tuple[int, float | None]]) -> tuple[int, float]:
         if best is None or s > best[1]:
             best = (k, s)
     if best is None:
-        raise ValueError(f"no k has a positive silhouette: {sorted(scores)}")
+        raise NoPositiveSilhouette(f"no k has a positive silhouette: {sorted(scores)}")
     return best
 
 
@@ -111,18 +119,14 @@ def auto_cluster(df_vec: DataFrame, cols: Sequence[str], algorithm: str = BISECT
     return AutoClusterResult(k, s, model, points)
 
 
-def prepare(df: DataFrame, cols: Sequence[str], key: str | None = None) -> DataFrame:
-    """Write the training rows once as a table in the shared folder and vectorise the reader.
+@contextmanager
+def training_vectors(df: DataFrame, cols: Sequence[str]) -> Iterator[DataFrame]:
+    """The training rows with ``features``, written once as a table that goes when the block ends.
 
     The written table cuts the lineage (a lost executor re-reads files instead
     of recomputing versions and windows), every fit of a sweep reads the same
     partitions, and each MLlib fit keeps its own deserialised vectors while it
-    iterates.  ``key`` is accepted for callers that name the row key.
+    iterates.
     """
-    import uuid
-
-    from farpoint.workspace import shared_dir
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/farpoint/training-rows/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return vectorize(spark.read.parquet(path), cols)
+    with temporary_table(df, "training-rows") as rows:
+        yield vectorize(rows, cols)

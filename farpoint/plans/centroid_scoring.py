@@ -19,10 +19,11 @@ from farpoint.functions.columns import LENGTHS, normalized_key, utc_date
 from farpoint.functions.distance import literal_rows
 from farpoint.operators.anomalies import (approx_quantiles, distance_statistics, quantile_rule, radius_rule,
                                           sigma_rule)
-from farpoint.operators.centres import Centres, attach_nearest
-from farpoint.plans.datasets import latest_split, species_centres, species_centroid_table, training_set
+from farpoint.operators.centres import Centres, attach_nearest, collect_centres
+from farpoint.plans.datasets import (centroid_table, latest_split, species_centres, species_centroid_table, training_set,
+                                     with_species_key)
 from farpoint.sources.tables import read_table
-from farpoint.workspace import RunFolder
+from farpoint.workspace import RunFolder, temporary_table
 
 RADIUS = 2.0
 N_SIGMA = 3.0
@@ -74,8 +75,9 @@ def distance_stats(spark: SparkSession, data_dir: str, n_sigma: float = N_SIGMA)
 
 def sigma_anomalies(spark: SparkSession, data_dir: str, n_sigma: float = N_SIGMA) -> DataFrame:
     """Scoring rows whose distance exceeds mean + n_sigma * sigma of the scoring set."""
-    scored = scored_scoring_set(spark, data_dir).select("record_id", "distance")
-    return sigma_rule(scored, n_sigma).select("record_id", "distance", "threshold")
+    with temporary_table(scored_scoring_set(spark, data_dir).select("record_id", "distance"), "distances") as scored:
+        anomalies = sigma_rule(scored, n_sigma).select("record_id", "distance", "threshold")
+        return RunFolder(spark, "sigma_anomalies").write(anomalies, "anomalies")
 
 
 def radius_sweep(spark: SparkSession, data_dir: str, radii: list[float] = RADIUS_LADDER) -> DataFrame:
@@ -139,9 +141,11 @@ def anomaly_report(spark: SparkSession, data_dir: str, radius: float = RADIUS) -
 
 def training_outliers(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
     """Training rows farther than ``radius`` from every species centroid (unit or sign slips)."""
-    train = training_set(spark, data_dir)
-    return radius_rule(score(train, species_centres(spark, data_dir)), radius).select(
-        "record_id", "site_id", "sq_distance", "nearest_key")
+    columns = ["record_id", "site_id", "species", *LENGTHS]
+    with temporary_table(training_set(spark, data_dir).select(*columns), "training-rows") as train:
+        centres = collect_centres(centroid_table(with_species_key(train)), "species_key", LENGTHS)
+        outliers = radius_rule(score(train, centres), radius).select("record_id", "site_id", "sq_distance", "nearest_key")
+        return RunFolder(spark, "training_outliers").write(outliers, "outliers")
 
 
 def nearest_species_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +173,9 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str,
 
 def quantile_threshold_anomalies(spark: SparkSession, data_dir: str, p: float = 0.99) -> DataFrame:
     """Scoring rows above the approximate 99th percentile of distance."""
-    scored = scored_scoring_set(spark, data_dir).select("record_id", "distance")
-    return quantile_rule(scored, p).select("record_id", "distance", "threshold")
+    with temporary_table(scored_scoring_set(spark, data_dir).select("record_id", "distance"), "distances") as scored:
+        anomalies = quantile_rule(scored, p).select("record_id", "distance", "threshold")
+        return RunFolder(spark, "quantile_threshold_anomalies").write(anomalies, "anomalies")
 
 
 def anomaly_rate_by_collector(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
@@ -186,3 +191,25 @@ def anomaly_rate_by_collector(spark: SparkSession, data_dir: str, radius: float
                   .agg(F.count(F.lit(1)).alias("n_scored"),
                        F.count_if(F.col("sq_distance") > F.lit(radius * radius)).alias("n_anomalies"))
                   .withColumn("anomaly_rate", F.col("n_anomalies") / F.col("n_scored")))
+
+
+def anomaly_persistence(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """How often a specimen flagged once is flagged again in later measurements.
+
+    A high rate means an odd plant, a low one a slip in a single measurement.  The share over all
+    specimens is kept in a side table.
+    """
+    run = RunFolder(spark, "anomaly_persistence")
+    columns = ["record_id", "specimen_tag", "measured_at", "ingested_at", *LENGTHS]
+    rows = training_set(spark, data_dir, columns).unionByName(latest_split(spark, data_dir, "new_measurements", columns)[0])
+    scored = score(rows.where("specimen_tag is not null and measured_at is not null"), species_centres(spark, data_dir))
+    flags = scored.select("specimen_tag", "measured_at", (F.col("sq_distance") > radius * radius).alias("flagged"))
+    with temporary_table(flags, "specimen-flags") as flags:
+        first = flags.where("flagged").groupBy("specimen_tag").agg(F.min("measured_at").alias("first_flagged_at"))
+        later = (flags.join(first, "specimen_tag").where("measured_at > first_flagged_at")
+                 .groupBy("specimen_tag", "first_flagged_at")
+                 .agg(F.count(F.lit(1)).alias("n_later"), F.count_if("flagged").alias("n_later_flagged")))
+        again = run.write(later.withColumn("repeat_rate", F.col("n_later_flagged") / F.col("n_later")), "specimens")
+    run.write(again.agg(F.count(F.lit(1)).alias("n_specimens"),
+                        F.avg((F.col("n_later_flagged") > 0).cast("int")).alias("flagged_again_share")), "share")
+    return again

@@ -85,12 +85,12 @@ def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring species texts never seen in training, with row and record counts."""
-    seen = read_table(spark, data_dir, "measurements", ["species"]).where(F.col("species").isNotNull()).distinct()
-    scoring = read_table(spark, data_dir, "new_measurements", ["record_id", "species"]).where(
-        F.col("species").isNotNull())
-    unseen = scoring.join(seen, "species", "left_anti")
-    return unseen.groupBy("species").agg(F.count(F.lit(1)).alias("n_rows"),
-                                         F.countDistinct("record_id").alias("n_records"))
+    seen = read_table(spark, data_dir, "measurements", ["species"]).distinct()
+    scoring = read_table(spark, data_dir, "new_measurements", ["record_id", "species"]).where("species is not null")
+    # Counted before the join, so that no species' rows meet in one task.
+    counted = scoring.groupBy("species").agg(F.count(F.lit(1)).alias("n_rows"),
+                                             F.countDistinct("record_id").alias("n_records"))
+    return counted.join(seen, "species", "left_anti")
 
 
 def approx_distinct_categories(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

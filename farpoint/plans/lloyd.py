@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import LENGTHS
 from farpoint.operators.lloyd import lloyd
-from farpoint.plans.datasets import species_centroid_table, training_set
+from farpoint.plans.datasets import centroid_table, training_set, with_species_key
 
 MIN_SHARE = 0.01
 MAX_ITER = 20
@@ -16,11 +16,11 @@ MAX_ITER = 20
 
 def lloyd_from_species_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from species centroids holding at least 1% of T (by key order); iterate to a fixed point."""
-    train = training_set(spark, data_dir, ["record_id", "ingested_at", *LENGTHS]).persist(
+    train = training_set(spark, data_dir, ["record_id", "ingested_at", "species", *LENGTHS]).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
-        starts = (species_centroid_table(spark, data_dir)
+        starts = (centroid_table(with_species_key(train))
                   .where(F.col("n") >= F.lit(MIN_SHARE * n_train)).orderBy("species_key").collect())
         result = lloyd(train, LENGTHS, [[r[c] for c in LENGTHS] for r in starts], MAX_ITER)
     finally:

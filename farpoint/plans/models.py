@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import LENGTHS, normalized_key
 from farpoint.operators.clustering import (BISECTING, KMEANS, assign, assign_by_tree, assign_nearest, centres_frame,
                                            fit, model_centres, save_model)
-from farpoint.operators.selection import K_RANGE, auto_cluster, k_sweep, prepare, select_k_frame, sweep_frame
+from farpoint.operators.per_group import auto_cluster_groups
+from farpoint.operators.selection import (K_RANGE, auto_cluster, best_k, k_sweep, score_model, select_k_frame, sweep_frame,
+                                          training_vectors)
 from farpoint.plans.datasets import training_set
-from farpoint.workspace import RunFolder
+from farpoint.workspace import RunFolder, temporary_table
 
 FIT_K = 6
 
 
-def _training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training_vectors(spark: SparkSession, data_dir: str):
     train = training_set(spark, data_dir, ["record_id", "ingested_at", "site_id", "species", *LENGTHS])
-    return prepare(train, LENGTHS, "record_id")
+    return training_vectors(train, LENGTHS)
 
 
 def _centre_sizes(spark: SparkSession, labelled: DataFrame, model) -> DataFrame:
@@ -36,14 +38,11 @@ def _centre_sizes(spark: SparkSession, labelled: DataFrame, model) -> DataFrame:
 
 def _fit_and_describe(spark: SparkSession, data_dir: str, algorithm: str, k: int, job: str) -> DataFrame:
     run = RunFolder(spark, job)
-    vec = _training_vectors(spark, data_dir)
-    try:
+    with _training_vectors(spark, data_dir) as vec:
         model = fit(vec, algorithm, k)
         save_model(model, run.table_path("model"))
         labelled = assign(vec, LENGTHS, model, "cluster")
         return run.write(_centre_sizes(spark, labelled, model), "centres")
-    finally:
-        vec.unpersist()
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = FIT_K) -> DataFrame:
@@ -56,31 +55,25 @@ def bisecting_fit(spark: SparkSession, data_dir: str, k: int = FIT_K) -> DataFra
     return _fit_and_describe(spark, data_dir, BISECTING, k, "bisecting_fit")
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str, k: int = FIT_K) -> DataFrame:
+def kmeans_assign(spark: SparkSession, data_dir: str, k: int = FIT_K, run: RunFolder | None = None) -> DataFrame:
     """Label each scoring row with the nearest centre of the saved k-means model."""
     from farpoint.plans.datasets import scoring_set
-    run = RunFolder(spark, "kmeans_assign")
-    vec = _training_vectors(spark, data_dir)
-    try:
+    run = run or RunFolder(spark, "kmeans_assign")
+    with _training_vectors(spark, data_dir) as vec:
         model = fit(vec, KMEANS, k)
         save_model(model, run.table_path("model"))
-    finally:
-        vec.unpersist()
     scored = assign_nearest(scoring_set(spark, data_dir), LENGTHS, model_centres(model), "cluster", "sq_distance")
     return scored.select("record_id", "cluster", "sq_distance")
 
 
-def bisecting_assign(spark: SparkSession, data_dir: str, k: int = FIT_K) -> DataFrame:
+def bisecting_assign(spark: SparkSession, data_dir: str, k: int = FIT_K, run: RunFolder | None = None) -> DataFrame:
     """Tree-descent label and nearest-leaf label of each scoring row under the saved bisecting model."""
     from farpoint.operators.clustering import vectorize
     from farpoint.plans.datasets import scoring_set
-    run = RunFolder(spark, "bisecting_assign")
-    vec = _training_vectors(spark, data_dir)
-    try:
+    run = run or RunFolder(spark, "bisecting_assign")
+    with _training_vectors(spark, data_dir) as vec:
         model = fit(vec, BISECTING, k)
         save_model(model, run.table_path("model"))
-    finally:
-        vec.unpersist()
     rows = vectorize(scoring_set(spark, data_dir, ["record_id", "ingested_at", *LENGTHS]), LENGTHS)
     tree = assign_by_tree(rows, model, "cluster")
     both = assign_nearest(tree, LENGTHS, model_centres(model), "nearest_cluster", "_sq")
@@ -90,24 +83,18 @@ def bisecting_assign(spark: SparkSession, data_dir: str, k: int = FIT_K) -> Data
 def silhouette(spark: SparkSession, data_dir: str, k: int = FIT_K) -> DataFrame:
     """Squared-Euclidean silhouette of T labelled by its k-means model (nearest centre)."""
     from farpoint.operators.silhouette import silhouette_summary
-    vec = _training_vectors(spark, data_dir)
-    try:
+    with _training_vectors(spark, data_dir) as vec:
         model = fit(vec, KMEANS, k)
         labelled = assign(vec, LENGTHS, model, "cluster")
         row = silhouette_summary(labelled, LENGTHS, "cluster").collect()[0]
-    finally:
-        vec.unpersist()
     return spark.createDataFrame([(row["n_rows"], row["n_labels"], row["silhouette"])],
                                  "n_rows long, n_clusters int, silhouette double")
 
 
 def _sweep(spark: SparkSession, data_dir: str, algorithm: str, job: str) -> DataFrame:
     run = RunFolder(spark, job)
-    vec = _training_vectors(spark, data_dir)
-    try:
+    with _training_vectors(spark, data_dir) as vec:
         points = k_sweep(vec, LENGTHS, algorithm, K_RANGE)
-    finally:
-        vec.unpersist()
     return run.write(sweep_frame(spark, points), "sweep")
 
 
@@ -133,8 +120,7 @@ def auto_cluster_labels(spark: SparkSession, data_dir: str, algorithm: str, job:
     The sweep scores and the chosen model's centres are written beside the labels.
     """
     run = RunFolder(spark, job)
-    vec = _training_vectors(spark, data_dir)
-    try:
+    with _training_vectors(spark, data_dir) as vec:
         result = auto_cluster(vec, LENGTHS, algorithm)
         run.write(sweep_frame(spark, result.sweep), "sweep")
         centres = model_centres(result.model)
@@ -143,8 +129,6 @@ def auto_cluster_labels(spark: SparkSession, data_dir: str, algorithm: str, job:
         out = labelled.select("record_id", "cluster", F.lit(result.k).alias("k"),
                               F.lit(len(centres)).alias("n_centers"), *extra)
         return run.write(out, "labels")
-    finally:
-        vec.unpersist()
 
 
 def auto_cluster_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,24 +148,29 @@ def _bisecting_labels_with_species(spark: SparkSession, data_dir: str) -> DataFr
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, feature means and ranges, and main species of each auto-clustered group."""
-    labels = _bisecting_labels_with_species(spark, data_dir).withColumn("species_key", normalized_key("species"))
+    return profile(_bisecting_labels_with_species(spark, data_dir))
+
+
+def profile(labels: DataFrame) -> DataFrame:
+    """The same of any rows with a ``cluster``, a species and the lengths."""
+    labels = labels.withColumn("species_key", normalized_key("species"))
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(c).alias(f"mean_{c}") for c in LENGTHS]
     aggs += [F.min("sepal_length_cm").alias("min_sepal_length_cm"),
              F.max("sepal_length_cm").alias("max_sepal_length_cm"),
              F.min("petal_length_cm").alias("min_petal_length_cm"),
              F.max("petal_length_cm").alias("max_petal_length_cm")]
-    profile = labels.groupBy("cluster").agg(*aggs)
+    measured = labels.groupBy("cluster").agg(*aggs)
     counts = (labels.where(F.col("species_key").isNotNull()).groupBy("cluster", "species_key")
                     .agg(F.count(F.lit(1)).alias("_c")))
     # Largest count first, then the smaller key: the minimum of (-count, key).
     top = counts.groupBy("cluster").agg(F.min(F.struct((-F.col("_c")).alias("neg"), F.col("species_key")
                                                         .alias("key"))).alias("_top"))
-    return (profile.join(top, "cluster", "left")
-                   .select("cluster", "n", *[f"mean_{c}" for c in LENGTHS], "min_sepal_length_cm",
-                           "max_sepal_length_cm", "min_petal_length_cm", "max_petal_length_cm",
-                           F.col("_top.key").alias("top_species"),
-                           (-F.col("_top.neg") / F.col("n")).alias("top_share")))
+    return (measured.join(top, "cluster", "left")
+            .select("cluster", "n", *[f"mean_{c}" for c in LENGTHS], "min_sepal_length_cm",
+                    "max_sepal_length_cm", "min_petal_length_cm", "max_petal_length_cm",
+                    F.col("_top.key").alias("top_species"),
+                    (-F.col("_top.neg") / F.col("n")).alias("top_share")))
 
 
 def species_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,58 +213,40 @@ def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SITE_MIN_ROWS = 500
-SAMPLE_ROWS = 20_000
+SAMPLE_FRACTION = 0.2
 
 
 def cluster_per_site(spark: SparkSession, data_dir: str, min_rows: int = SITE_MIN_ROWS) -> DataFrame:
     """Independent bisecting auto-clustering of every site with at least ``min_rows`` training rows.
 
-    All sites are fitted together: one bisecting tree per site grown by grouped
-    aggregates, and the silhouette of every (site, k) from one more pass.  A
-    site where no k scores positive gets null k and silhouette.
+    A site where no k scores positive gets null k and silhouette.
     """
-    from farpoint.operators.grouped_bisecting import grow_trees, sweep_silhouettes
-
     run = RunFolder(spark, "cluster_per_site")
     train = training_set(spark, data_dir, ["record_id", "ingested_at", "site_id", *LENGTHS])
-    sizes = train.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= min_rows)
-    rows = train.join(sizes.select("site_id"), "site_id").select("site_id", *LENGTHS)
-    trees, final_rows = grow_trees(rows, "site_id", LENGTHS, max(K_RANGE))
-    scores = run.write(sweep_silhouettes(trees, final_rows, "site_id", LENGTHS, K_RANGE), "sweep")
-    positive = scores.where((F.col("silhouette") > 0) & ~F.isnan("silhouette"))
-    # Greatest silhouette first, then the smaller k: the minimum of (-silhouette, k).
-    best = positive.groupBy("site_id").agg(
-        F.min(F.struct((-F.col("silhouette")).alias("neg"), F.col("k"))).alias("_best"))
-    return run.write(sizes.join(best, "site_id", "left").select(
-        "site_id", "n_rows", F.col("_best.k").alias("k"), (-F.col("_best.neg")).alias("silhouette")), "per_site")
-
-
-def sampled_k_sweep(spark: SparkSession, data_dir: str, sample_rows: int = SAMPLE_ROWS,
+    with temporary_table(train.select("record_id", "site_id", *LENGTHS), "site-rows") as rows:
+        # One number for each site that gets a model of its own.
+        sizes = dict(rows.groupBy("site_id").count().where(F.col("count") >= min_rows).collect())
+        found = auto_cluster_groups(rows, "site_id", "record_id", LENGTHS, sizes)
+    chosen = [(site, sizes[site], best and best.k, best and best.silhouette) for site, best in found.items()]
+    return run.write(spark.createDataFrame(chosen, "site_id long, n_rows long, k int, silhouette double"), "per_site")
+
+
+def sampled_k_sweep(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
                     algorithm: str = BISECTING, seed: int = 1) -> DataFrame:
-    """Choose k on a random sample of T (about ``sample_rows`` rows), then fit once on all of T.
+    """Choose k on a random ``fraction`` of T, then fit once on all of T.
 
     One row per k: the sample's silhouette and centres; the chosen row also
     carries the full fit's number of centres and silhouette on all rows.
     """
-    from farpoint.operators.selection import best_k, score_model
     run = RunFolder(spark, "sampled_k_sweep")
-    vec = _training_vectors(spark, data_dir)
-    try:
-        n_rows = vec.count()
-        fraction = min(1.0, sample_rows / max(n_rows, 1))
-        sample = vec.sample(withReplacement=False, fraction=fraction, seed=seed).persist() if fraction < 1 else vec
-        try:
-            n_sample = sample.count()
+    with _training_vectors(spark, data_dir) as vec:
+        with training_vectors(vec.select(*LENGTHS).sample(fraction=fraction, seed=seed), LENGTHS) as sample:
+            n_rows, n_sample = vec.count(), sample.count()
             points = k_sweep(sample, LENGTHS, algorithm, K_RANGE)
-        finally:
-            if sample is not vec:
-                sample.unpersist()
         k, _ = best_k([(p.k, p.silhouette) for p in points])
         full = fit(vec, algorithm, k)
         save_model(full, run.table_path("model"))
         full_centres, full_silhouette, _ = score_model(vec, LENGTHS, full)
-    finally:
-        vec.unpersist()
     rows = [(p.k, n_sample, p.n_centers, p.silhouette, p.k == k, n_rows if p.k == k else None,
              full_centres if p.k == k else None, full_silhouette if p.k == k else None) for p in points]
     schema = ("k int, sample_rows long, n_centers int, silhouette double, chosen boolean, full_rows long, "

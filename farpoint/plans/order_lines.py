@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.clustering import BISECTING
-from farpoint.operators.selection import K_RANGE, best_k, k_sweep, prepare
+from farpoint.operators.selection import K_RANGE, best_k, k_sweep, training_vectors
 from farpoint.sources.tables import read_table
 from farpoint.workspace import RunFolder
 
@@ -21,11 +21,8 @@ def lineitem_auto_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = values.dropna(subset=LINE_FEATURES)
     run.write(values.agg(F.count_if(F.greatest(*[F.col(c).isNull() for c in LINE_FEATURES]))
                          .alias("n_excluded")), "excluded_count")
-    vec = prepare(complete, LINE_FEATURES, "l_orderkey")
-    try:
+    with training_vectors(complete, LINE_FEATURES) as vec:
         points = k_sweep(vec, LINE_FEATURES, BISECTING, K_RANGE)
-    finally:
-        vec.unpersist()
     try:
         chosen = best_k([(p.k, p.silhouette) for p in points])[0]
     except ValueError:

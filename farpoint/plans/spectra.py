@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farpoint.operators.anomalies import sigma_rule
 from farpoint.operators.centres import attach_nearest
 from farpoint.operators.clustering import KMEANS, fit, model_centres, save_model
-from farpoint.operators.selection import prepare
+from farpoint.operators.selection import training_vectors
 from farpoint.plans.quality import SPECTRUM_BANDS, spectrum_status
 from farpoint.sources.tables import read_table
 from farpoint.workspace import RunFolder
@@ -29,11 +29,8 @@ def _valid_scans(spark: SparkSession, data_dir: str, run: RunFolder) -> DataFram
 
 def _spectra_model(spark: SparkSession, data_dir: str, run: RunFolder, k: int = SPECTRA_K):
     valid = _valid_scans(spark, data_dir, run)
-    vec = prepare(valid, BANDS, "record_id")
-    try:
+    with training_vectors(valid, BANDS) as vec:
         model = fit(vec, KMEANS, k)
-    finally:
-        vec.unpersist()
     save_model(model, run.table_path("model"))
     return valid, model_centres(model)
 

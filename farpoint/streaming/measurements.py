@@ -98,11 +98,11 @@ def stream_score_anomalies(spark: SparkSession, data_dir: str, radius: float = R
 def stream_cluster_assign(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Arriving scoring versions labelled by a saved k-means model's nearest centre."""
     from farpoint.operators.clustering import KMEANS, fit, load_model, model_centres, save_model
-    from farpoint.operators.selection import prepare
+    from farpoint.operators.selection import training_vectors
     from farpoint.plans.datasets import training_set
     run = RunFolder(spark, "stream_cluster_assign")
-    vec = prepare(training_set(spark, data_dir, ["record_id", "ingested_at", *LENGTHS]), LENGTHS, "record_id")
-    save_model(fit(vec, KMEANS, k), run.table_path("model"))
+    with training_vectors(training_set(spark, data_dir, ["record_id", "ingested_at", *LENGTHS]), LENGTHS) as vec:
+        save_model(fit(vec, KMEANS, k), run.table_path("model"))
     centres = model_centres(load_model(run.table_path("model"), KMEANS))
     run_available(start_scoring(table_stream(spark, data_dir, "new_measurements"), centres, run.path,
                                 run.table_path("checkpoint"), key_name="cluster", keep_all=True))

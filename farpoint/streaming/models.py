@@ -12,7 +12,8 @@ from farpoint.operators.centres import Centres, collect_centres
 from farpoint.operators.clustering import BISECTING
 from farpoint.plans.datasets import species_centroid_table
 from farpoint.plans.jobs import learn_centres
-from farpoint.streaming.common import read_batches, run_available, table_stream
+from farpoint.streaming.common import (SEEN_SCHEMA, first_seen_versions, prepare_output, read_batches, run_available,
+                                       table_stream)
 from farpoint.streaming.measurements import start_scoring
 from farpoint.workspace import RunFolder
 
@@ -96,53 +97,68 @@ def anomaly_upsert(spark: SparkSession, data_dir: str, radius: float = RADIUS) -
 
 # -- drifting centres -------------------------------------------------------------------------------------
 
-def start_kmeans_update(stream: DataFrame, initial: Centres, root: str, checkpoint: str, decay: float = DECAY):
-    """Move centres with each batch: c' = (a*w*c + sum x) / (a*w + m), w' = a*w + m, a = ``decay``.
+CENTRES_SCHEMA = "cluster int, center array<double>, weight double"
 
-    Each batch writes its centres to ``<root>/centres/v=<batch_id>``; the next
-    batch (also after a restart) starts from the previous version.
+
+def moved_centres(batch: DataFrame, centres: list[tuple[int, list[float], float]],
+                  decay: float = DECAY) -> list[tuple[int, list[float], float]]:
+    """Centres after a batch: ``c' = (a*w*c + sum x) / (a*w + m)`` and ``w' = a*w + m`` with ``a = decay``.
+
+    ``m`` rows of the batch, which add up to ``sum x``, are nearest to the centre.
+    """
+    label = nearest_struct(LENGTHS, [(k, c) for k, c, _ in centres]).getField("key")
+    sums = (batch.where(all_finite(LENGTHS)).select(label.alias("_c"), *LENGTHS).groupBy("_c")
+            .agg(F.count(F.lit(1)).alias("_m"), *[F.sum(c).alias(c) for c in LENGTHS]).collect())
+    near = {r["_c"]: r for r in sums}
+    moved = []
+    for k, centre, weight in centres:
+        faded = decay * weight
+        if k in near:
+            m = near[k]["_m"]
+            centre = [(faded * x + near[k][c]) / (faded + m) for x, c in zip(centre, LENGTHS, strict=True)]
+            faded += m
+        moved.append((k, centre, float(faded)))
+    return moved
+
+
+def start_kmeans_update(stream: DataFrame, initial: list[tuple[int, list[float], float]], root: str, checkpoint: str,
+                        decay: float = DECAY):
+    """Move centres with each batch of record versions, each version counted once.
+
+    ``initial`` holds (id, centre, weight in rows).  Each batch writes its centres to
+    ``<root>/centres/v=<batch_id>``; the next batch (also after a restart) starts from the previous version.
     """
     spark = stream.sparkSession
-    init_rows = [(int(k), [float(x) for x in v], 0.0) for k, v in initial]
-    schema = "cluster int, center array<double>, weight double"
-    spark.createDataFrame(init_rows, schema).write.mode("overwrite").parquet(f"{root}/centres/v=-1")
+    prepare_output(spark, f"{root}/seen", SEEN_SCHEMA)
+    spark.createDataFrame(initial, CENTRES_SCHEMA).write.mode("overwrite").parquet(f"{root}/centres/v=-1")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(f"{root}/centres/v={batch_id - 1}").collect()
-        state = {int(r["cluster"]): (list(r["center"]), float(r["weight"])) for r in previous}
-        centres = sorted((k, c) for k, (c, _) in state.items())
-        rows = batch.where(all_finite(LENGTHS))
-        label = nearest_struct(LENGTHS, centres).getField("key")
-        sums = (rows.select(label.alias("_c"), *LENGTHS).groupBy("_c")
-                    .agg(F.count(F.lit(1)).alias("_m"), *[F.sum(c).alias(c) for c in LENGTHS]).collect())
-        seen = {int(r["_c"]): r for r in sums}
-        out = []
-        for k, (centre, weight) in sorted(state.items()):
-            faded = decay * weight
-            if k in seen:
-                m = float(seen[k]["_m"])
-                centre = [(faded * centre[j] + float(seen[k][c])) / (faded + m) for j, c in enumerate(LENGTHS)]
-                weight = faded + m
-            else:
-                weight = faded
-            out.append((k, centre, weight))
-        spark.createDataFrame(out, schema).write.mode("overwrite").parquet(f"{root}/centres/v={batch_id}")
+        previous = spark.read.parquet(f"{root}/centres/v={batch_id - 1}").orderBy("cluster").collect()
+        new = first_seen_versions(batch, root, batch_id).persist()
+        try:
+            new.select("record_id", "ingested_at").write.mode("overwrite").parquet(f"{root}/seen/batch_id={batch_id}")
+            moved = moved_centres(new, [tuple(r) for r in previous], decay)
+        finally:
+            new.unpersist()
+        spark.createDataFrame(moved, CENTRES_SCHEMA).write.mode("overwrite").parquet(f"{root}/centres/v={batch_id}")
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def streaming_kmeans_update(spark: SparkSession, data_dir: str, decay: float = DECAY) -> DataFrame:
-    """Centres started at the large species centroids and updated from the measurement stream."""
+def streaming_kmeans_update(spark: SparkSession, data_dir: str, stream: DataFrame, decay: float = DECAY,
+                            start_weight: float = 100.0) -> DataFrame:
+    """Centres that follow a stream of measurements, from the large species centroids of ``data_dir`` on.
+
+    A centre starts as if it stood for ``start_weight`` rows, and each batch counts ``decay`` times as much
+    as the next.  One row per batch and centre, so the drift can be followed; batch -1 is the start.
+    """
     run = RunFolder(spark, "streaming_kmeans_update")
-    table = species_centroid_table(spark, data_dir)
-    total = table.agg(F.sum("n")).collect()[0][0] or 0
-    start = collect_centres(table.where(F.col("n") >= F.lit(0.01 * total)).orderBy("species_key")
-                            .select(F.col("species_key"), *LENGTHS), "species_key", LENGTHS)
-    initial = [(i, vec) for i, (_, vec) in enumerate(start)]
-    query = run_available(start_kmeans_update(table_stream(spark, data_dir, "measurements"), initial, run.path,
-                                              run.table_path("checkpoint"), decay))
-    last = int(query.lastProgress["batchId"]) if query.lastProgress else -1
-    centres = spark.read.parquet(f"{run.path}/centres/v={last}")
-    return centres.select("cluster", *[F.col("center")[j].alias(c) for j, c in enumerate(LENGTHS)], "weight",
-                          F.lit(last).alias("batch_id"))
+    table = run.write(species_centroid_table(spark, data_dir), "species")
+    total = table.agg(F.sum("n")).first()[0] or 0
+    start = collect_centres(table.where(F.col("n") >= 0.01 * total), "species_key", LENGTHS)
+    initial = [(i, centre, start_weight) for i, (_, centre) in enumerate(start)]
+    run_available(start_kmeans_update(stream, initial, run.path, run.table_path("checkpoint"), decay))
+    return spark.read.parquet(f"{run.path}/centres").select(
+        F.col("v").cast("long").alias("batch_id"), "cluster", *[F.col("center")[j].alias(c) for j, c in enumerate(LENGTHS)],
+        "weight")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,19 @@ class RunFolder:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
+
+
+@contextmanager
+def temporary_table(df: DataFrame, job: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``df`` written once to a new folder and read back; the folder goes when the block ends.
+
+    Nothing lazy that reads the table may leave the block.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/farpoint/{job}/{uuid.uuid4().hex}"
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -228,3 +228,26 @@ def test_scoring_plans_have_no_python(spark, sf0001):
         plan = spark.sql("EXPLAIN EXTENDED SELECT * FROM scored_plan").collect()[0][0]
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "Scan parquet" in plan
+
+
+def test_values_that_the_dictionary_lacks(spark):
+    dictionary = fit_dictionaries(spark.createDataFrame([("a",), ("a",), ("b",)], "s string"), ["s"])
+    rows = spark.createDataFrame([(1, "b"), (2, "new"), (3, None)], "id int, s string")
+
+    def codes(unseen):
+        return {r["id"]: r["s_index"] for r in apply_dictionaries(rows, dictionary, ["s"], unseen=unseen).collect()}
+
+    assert codes("skip") == {1: 1.0}
+    assert codes("keep") == {1: 1.0, 2: 2.0}
+    with pytest.raises(Exception, match="lacks: new"):
+        codes("error")
+    with pytest.raises(ValueError):
+        codes("drop")
+
+
+def test_shuffled_dictionaries_give_the_same_codes(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "xyz"[i % 3 and 1]) for i in range(20)], "id int, s string")
+    dictionary = fit_dictionaries(rows, ["s"])
+    small = sorted(apply_dictionaries(rows, dictionary, ["s"]).collect())
+    monkeypatch.setattr("farpoint.operators.dictionary.BROADCAST_MAX_BYTES", 0)
+    assert sorted(apply_dictionaries(rows, dictionary, ["s"]).collect()) == small
