@@ -40,12 +40,20 @@ def load_encoded(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[D
 
 def train_and_detect(train: DataFrame, new: DataFrame, cols: Sequence[str], algorithm: str = "bisectingKMeans",
                      radius: float | None = 2.0, n_sigma: float | None = None, ks: Sequence[int] = range(3, 11),
-                     seed: int = 1):
+                     seed: int = 1, categories: Sequence[str] = (), unseen: str = "keep"):
     """Auto-cluster ``train`` on ``cols``, then report rows of ``new`` far from every centre.
 
+    String columns named in ``categories`` count as features too, by their codes in the dictionary of ``train``;
+    ``unseen`` says what becomes of new values (see :func:`farpoint.operators.dictionary.apply_dictionaries`).
     Returns (anomalies, fitted AutoClusterModel).
     """
+    from farpoint.operators.dictionary import apply_dictionaries, fit_dictionaries
     from farpoint.operators.estimators import AnomalyDetector, AutoCluster
+    if categories:
+        dictionary = fit_dictionaries(train, list(categories), sequential=True)
+        train = apply_dictionaries(train, dictionary, list(categories), drop_original=False)
+        new = apply_dictionaries(new, dictionary, list(categories), drop_original=False, unseen=unseen)
+        cols = [*cols, *[f"{c}_index" for c in categories]]
     model = AutoCluster(inputCols=list(cols), algorithm=algorithm, kMin=min(ks), kMax=max(ks), seed=seed).fit(train)
     detector = AnomalyDetector(model, cols, radius=radius if n_sigma is None else None, n_sigma=n_sigma)
     return detector.detect(new), model

@@ -38,7 +38,7 @@ class _AutoClusterParams(Params):
 
     def __init__(self):
         super().__init__()
-        self._setDefault(algorithm=BISECTING, kMin=3, kMax=10, seed=1, predictionCol="prediction", parallelism=8)
+        self._setDefault(algorithm=BISECTING, kMin=3, kMax=10, seed=1, predictionCol="prediction", parallelism=2)
 
 
 class AutoCluster(Estimator, _AutoClusterParams):
@@ -46,7 +46,7 @@ class AutoCluster(Estimator, _AutoClusterParams):
 
     @keyword_only
     def __init__(self, *, inputCols: Sequence[str] | None = None, algorithm: str = BISECTING, kMin: int = 3,
-                 kMax: int = 10, seed: int = 1, predictionCol: str = "prediction", parallelism: int = 8):
+                 kMax: int = 10, seed: int = 1, predictionCol: str = "prediction", parallelism: int = 2):
         super().__init__()
         self._set(**self._input_kwargs)
 

@@ -44,3 +44,17 @@ def test_detector_errors(spark):
         AnomalyDetector(None, ["x"])
     with pytest.raises(TypeError):
         AnomalyDetector(object(), ["x"])
+
+
+def test_categories_are_features(spark):
+    # Three kinds, each at its own place: a known kind in the place of another is far only by its code.
+    train = spark.createDataFrame([(k, 10.0 * i + j % 5 / 10) for i, k in enumerate("abc") for j in range(30 - i)],
+                                  "kind string, x double")
+    new = spark.createDataFrame([("a", 0.1), ("c", 0.1), ("new", 20.1), ("new", 0.1)], "kind string, x double")
+
+    def far(unseen):
+        found, _ = train_and_detect(train, new, ["x"], radius=1.5, ks=(3,), categories=["kind"], unseen=unseen)
+        return sorted((r["kind"], r["x"]) for r in found.collect())
+
+    assert far("skip") == [("c", 0.1)]
+    assert far("keep") == [("c", 0.1), ("new", 0.1)]
