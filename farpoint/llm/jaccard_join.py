@@ -10,8 +10,8 @@ What scales how:
 
 * Equal texts are one node from the start, so thousands of copies cost one comparison.
 * Trie nodes give one edge per text to the node's smallest text, never all pairs.
-* Exact comparison works on blocks of a family, bounded by their number of n-grams; a
-  large family becomes many block pairs on many tasks.  It returns counts and a
+* Exact comparison works on blocks of a family, bounded by their number of n-grams and
+  of texts; a large family becomes many block pairs on many tasks.  It returns counts and a
   spanning forest, one row per text and block pair.
 """
 
@@ -30,6 +30,8 @@ from farpoint.workspace import RunFolder
 
 #: N-grams in one block of a family: 8 MB of hashes.
 BLOCK_SHINGLES = 1_000_000
+#: Texts in one block: a task counts the common n-grams of all pairs from two blocks in a table of 64 MB.
+BLOCK_TEXTS = 2048
 
 
 def matched_depth(threshold: float, trees: int, max_depth: int, recall: float) -> int:
@@ -165,7 +167,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     tops = under.groupBy("key").agg(F.min("node").alias("top"), F.max("node").alias("last")).where("top != last")
     edges = under.join(tops.select("key", "top"), "key").select(F.col("node").alias("a"), F.col("top").alias("b"))
     families = run.write(components(edges, run, "families").join(texts.select("node", "id", "grams"), "node"), "families")
-    blocks = families.groupBy("root").agg(F.ceil(F.sum("grams") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = families.groupBy("root").agg(F.ceil(F.greatest(
+        F.sum("grams") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_TEXTS)).cast("int").alias("blocks"))
     members = (families.join(blocks, "root")
                .select(F.col("root").alias("family"), "blocks", "node", F.col("id").alias("member")))
 

@@ -63,15 +63,25 @@ def test_classes_links_and_copies_match_all_pairs(spark):
     assert got == Counter((row[0], *brute[row]) for row in rows)
 
 
-def test_blocks_of_a_family_give_the_same_links(spark, monkeypatch):
+@pytest.mark.parametrize("bound, value", [("BLOCK_SHINGLES", 150), ("BLOCK_TEXTS", 2)])
+def test_blocks_of_a_family_give_the_same_links(spark, monkeypatch, bound, value):
     rows = _made_up_rows()
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 150)
+    monkeypatch.setattr(jaccard_join, bound, value)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.near_duplicates(docs).collect()}
     brute = _brute_force(rows)
     assert got == {row[0]: brute[row][:2] for row in rows}
 
 
+def test_many_short_texts_of_one_family(spark):
+    """Invented notices that differ in their last word: few n-grams, but each is linked to all others."""
+    n = 5000
+    docs = spark.range(n).selectExpr("id AS doc_id", "concat('one two three four five six seven eight nine ten eleven twelve "
+                                     "thirteen fourteen fifteen sixteen ', id) AS text")
+    assert [tuple(r) for r in jaccard_join.near_duplicates(docs).groupBy("class_id", "n_links", "n_copies").count().collect()] == [
+        (0, n - 1, 1, n)]
+
+
 def test_no_rows(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
