@@ -10,9 +10,13 @@ line in a third of all texts costs one row per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.llm import hashing
 from farpoint.workspace import RunFolder
 
 
@@ -21,6 +25,32 @@ def normal_words(unit: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(unit), r"[^a-z0-9\x{80}-\x{10FFFF}]+", " "))
 
 
+def _remove(separator: str):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leave the listed units out of each text, in one walk through its units."""
+        for batch in batches:
+            for part in hashing.slices(batch, "text"):
+                texts, n_units, removed = [], [], []
+                for text, again in zip(part.column("text").to_pylist(), part.column("again").to_pylist(), strict=True):
+                    gone, kept, spans, at = set(again or ()), [], [], 0
+                    units = [] if text is None else text.split(separator)
+                    for place, unit in enumerate(units):
+                        if place in gone:
+                            spans.append({"start": at, "end": at + len(unit)})
+                        else:
+                            kept.append(unit)
+                        at += len(unit) + len(separator)
+                    texts.append(None if text is None else separator.join(kept))
+                    n_units.append(len(units))
+                    removed.append(spans)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(texts, pa.string()), pa.array(n_units, pa.int32()),
+                     pa.array([len(spans) for spans in removed], pa.int32()),
+                     pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+                    names=["id", "text", "n_units", "n_removed", "removed"])
+    return remove
+
+
 def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", separator: str = "\n",
                           least_words: int = 8) -> DataFrame:
     """Each text without the units that occur earlier, in a text with a smaller id or higher up in the same text.
@@ -44,18 +74,8 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
     again = (digests.join(first, "digest").where(~F.struct("id", "place").eqNullSafe(F.col("first")))
              .groupBy("id").agg(F.collect_set("place").alias("again")).withColumnRenamed("id", "_id"))
 
-    parts = F.split("text", f"\\Q{separator}\\E", -1)
-    gap = len(separator)
-    spans = F.aggregate(
-        F.transform("parts", lambda unit, i: F.struct(F.length(unit).alias("n"), F.array_contains("again", i).alias("gone"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("spans")),
-        lambda s, u: F.struct((s["at"] + u["n"] + gap).alias("at"), F.when(u["gone"], F.concat(s["spans"], F.array(
-            F.struct(s["at"].alias("start"), (s["at"] + u["n"]).alias("end"))))).otherwise(s["spans"]).alias("spans")),
-        lambda s: s["spans"])
-    kept = F.array_join(F.filter("parts", lambda unit, i: ~F.array_contains("again", i)), separator)
-    touched = F.col("again").isNotNull()
-    return (texts.join(again, F.col("id").eqNullSafe(F.col("_id")), "left").withColumn("parts", parts)
-            .select(F.col("id").alias(id_column), F.when(touched, kept).otherwise(F.col("text")).alias("text"),
-                    F.coalesce(F.size("parts"), F.lit(0)).alias("n_units"),
-                    F.coalesce(F.size("again"), F.lit(0)).alias("n_removed"),
-                    F.when(touched, spans).otherwise(F.array()).alias("removed")))
+    id_type = texts.schema["id"].dataType.simpleString()
+    return (texts.join(again, F.col("id").eqNullSafe(F.col("_id")), "left").select("id", "text", "again")
+            .mapInArrow(_remove(separator), f"id {id_type}, text string, n_units int, n_removed int, "
+                                            "removed array<struct<start: int, end: int>>")
+            .withColumnRenamed("id", id_column))

@@ -79,3 +79,13 @@ def test_first_line_stays_and_offsets_are_kept(spark):
 def test_repeats_within_the_first_text(spark):
     docs = spark.createDataFrame([(7, f"{LINE}\n{LINE}\nend")], "doc_id long, text string")
     assert remove_repeated_units(docs).first().text == f"{LINE}\nend"
+
+
+def test_a_text_of_very_many_repeated_lines(spark):
+    """An invented text of 200,000 lines, of which the second half repeats the first."""
+    n = 100_000
+    lines = [f"é line {i} of a text with more than eight words" for i in range(n)]
+    docs = spark.createDataFrame([(1, "\n".join(lines + lines))], "doc_id long, text string")
+    row = remove_repeated_units(docs).first()
+    assert row.text == "\n".join(lines) and (row.n_units, row.n_removed) == (2 * n, n)
+    assert row.removed[0].start == len(row.text) + 1
