@@ -35,17 +35,17 @@ def _spectra_model(spark: SparkSession, data_dir: str, run: RunFolder, k: int =
     return valid, model_centres(model)
 
 
-def spectra_cluster(spark: SparkSession, data_dir: str, k: int = SPECTRA_K) -> DataFrame:
+def spectra_cluster(spark: SparkSession, data_dir: str, k: int = SPECTRA_K, run: RunFolder | None = None) -> DataFrame:
     """k-means (k = 5, seed 1) on valid scans; each scan labelled by its nearest centre."""
-    run = RunFolder(spark, "spectra_cluster")
+    run = run or RunFolder(spark, "spectra_cluster")
     valid, centres = _spectra_model(spark, data_dir, run, k)
     labelled = attach_nearest(valid, BANDS, centres, "cluster", "_sq")
     return labelled.select("record_id", "scan_no", "scanned_at", F.col("cluster").cast("int").alias("cluster"))
 
 
-def spectra_anomalies(spark: SparkSession, data_dir: str, n_sigma: float = N_SIGMA) -> DataFrame:
+def spectra_anomalies(spark: SparkSession, data_dir: str, n_sigma: float = N_SIGMA, run: RunFolder | None = None) -> DataFrame:
     """Valid scans whose distance to the nearest spectra centre exceeds mean + 3 sigma."""
-    run = RunFolder(spark, "spectra_anomalies")
+    run = run or RunFolder(spark, "spectra_anomalies")
     valid, centres = _spectra_model(spark, data_dir, run)
     scored = (attach_nearest(valid, BANDS, centres, "_cluster", "sq_distance")
               .withColumn("distance", F.sqrt("sq_distance")))

@@ -95,12 +95,12 @@ def stream_score_anomalies(spark: SparkSession, data_dir: str, radius: float = R
         "record_id", "ingested_at", "site_id", "sq_distance", "nearest_key")
 
 
-def stream_cluster_assign(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+def stream_cluster_assign(spark: SparkSession, data_dir: str, k: int = 6, run: RunFolder | None = None) -> DataFrame:
     """Arriving scoring versions labelled by a saved k-means model's nearest centre."""
     from farpoint.operators.clustering import KMEANS, fit, load_model, model_centres, save_model
     from farpoint.operators.selection import training_vectors
     from farpoint.plans.datasets import training_set
-    run = RunFolder(spark, "stream_cluster_assign")
+    run = run or RunFolder(spark, "stream_cluster_assign")
     with training_vectors(training_set(spark, data_dir, ["record_id", "ingested_at", *LENGTHS]), LENGTHS) as vec:
         save_model(fit(vec, KMEANS, k), run.table_path("model"))
     centres = model_centres(load_model(run.table_path("model"), KMEANS))

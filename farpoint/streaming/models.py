@@ -26,13 +26,14 @@ def saved_centres(spark: SparkSession, path: str) -> Centres:
     return collect_centres(spark.read.parquet(path), "cluster", "center")
 
 
-def incremental_score_restart(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+def incremental_score_restart(spark: SparkSession, data_dir: str, radius: float = RADIUS,
+                              run: RunFolder | None = None) -> DataFrame:
     """Train once (auto-clustered bisecting k-means), save the centres, then score arriving versions.
 
     Progress lives in the stream checkpoint, so a stopped job resumes where it
     was; anomalies are appended exactly once per version.
     """
-    run = RunFolder(spark, "incremental_score_restart")
+    run = run or RunFolder(spark, "incremental_score_restart")
     learn_centres(spark, data_dir, BISECTING, run)
     centres = saved_centres(spark, run.table_path("centres"))
     run_available(start_scoring(table_stream(spark, data_dir, "new_measurements"), centres, run.path,
