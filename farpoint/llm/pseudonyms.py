@@ -27,9 +27,17 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
 
+#: How card numbers are grouped, the usual ways first.  Numbers beside a card are never part of a group.
+CARD_LAYOUTS = (
+    r"\d{13,19}",
+    r"\d{4}(?:[ -]\d{4}){3}",
+    r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+    r"\d{4}(?:[ -]\d{4}){2,3}[ -]\d{1,3}",
+    r"\d{4}[ -]\d{5}[ -]\d{6}|\d{4}[ -]\d{4}[ -]\d{5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{13}",
+)
+
 #: Dates from 1900-01-01 on that are permuted among themselves: 184 * 397 days, all but the last of 2099.
 DATE_HALVES = (184, 397)
 
@@ -98,12 +106,24 @@ def _refill(form: Column, digits: Column) -> Column:
         .otherwise(c)), ""))
 
 
+def _cards(text: Column) -> Column:
+    """Pattern of the valid card numbers in a text; it matches nothing if there are none.
+
+    Every group of digits is tried as the start of a card in each layout, so a number that fails its
+    check digit hides no card that begins within it.
+    """
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({layout})(?!\d))"), F.lit(1)) for layout in CARD_LAYOUTS])
+    valid = F.array_distinct(F.filter(found, lambda n: F.call_function("luhn_check", _digits(n))))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), let(valid, lambda v: F.when(
+        F.size(v) > 0, F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(v, "|"), F.lit(r")(?!\d)"))).otherwise("(?!)"))).otherwise("(?!)")
+
+
 def _card(found: Column, key: str) -> Column:
     """All digits but the last are permuted and the check digit is computed anew."""
     body = permute_text(F.substring(_digits(found), F.lit(1), F.length(_digits(found)) - 1), key, (DIGITS,))
     full = let(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(b, c.cast("string"))),
                                         lambda n: F.call_function("luhn_check", n))[0])
-    return F.when(F.call_function("luhn_check", _digits(found)), _refill(found, full)).otherwise(found)
+    return _refill(found, full)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -135,7 +155,10 @@ def _email(found: Column, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """Pseudonym of one match of :data:`PATTERNS`; a value that fails its validation is returned as it is."""
+    """Pseudonym of one match of :data:`PATTERNS`, or of a valid card number.
+
+    A value that fails its validation is returned as it is.
+    """
     def is_a(kind: str) -> Column:
         return found.rlike(f"^(?:{PATTERNS[kind]})$")
 
@@ -153,15 +176,15 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     that fail their check digit, impossible dates and addresses stay.  The key is part of the query plan:
     keep plans and event logs as safe as the key.
     """
-    pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
     text = F.col(text_column)
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    pattern = F.concat(F.lit("".join(f"(?:{p})|" for p in PATTERNS.values())), F.col("_cards"))
+    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, pattern, F.lit(0)))
     images = F.transform(found, lambda m: F.struct(m.alias("was"), pseudonym(m, key).alias("now")))
-    hits = docs.withColumn("_images", F.when(F.size(found) > 0, images))
+    hits = docs.withColumn("_cards", _cards(text)).withColumn("_images", F.when(F.size(found) > 0, images))
     gaps = F.split(text, pattern, -1)
     joined = F.array_join(F.zip_with(gaps, F.col("_images"), lambda gap, m: F.concat(gap, F.coalesce(m["now"], F.lit("")))), "")
     out = hits.withColumn(text_column, F.when(F.col("_images").isNull(), text).otherwise(joined))
     if count_column:
         changed = F.size(F.filter("_images", lambda m: m["was"] != m["now"]))
         out = out.withColumn(count_column, F.when(F.col("_images").isNull(), 0).otherwise(changed))
-    return out.drop("_images")
+    return out.drop("_images", "_cards")

@@ -94,6 +94,16 @@ def test_invalid_values_and_plain_texts_stay(spark):
     assert _replaced(spark, texts) == texts
 
 
+def test_numbers_beside_a_card_stay_and_hide_nothing(spark):
+    """Cards are made up or issuers' test numbers."""
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "6200-0000-0000-0000-000"]
+    around = ["{}", "{} 12/25", "{} 123", "order 12 {}", "order 1234 {} 2027", "7 {} 7"]
+    new = _replaced(spark, [a.format(c) for c in cards for a in around])
+    for k, card in enumerate(cards):
+        alone, *others = new[k * len(around):(k + 1) * len(around)]
+        assert alone != card and others == [a.format(alone) for a in around[1:]]
+
+
 def test_permutations_are_one_to_one(spark):
     ids = spark.range(73048)
     dates = ids.select(pseudonyms.permute_number(F.col("id"), pseudonyms.DATE_HALVES, "k").alias("n"))
