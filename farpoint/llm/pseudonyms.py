@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ROUNDS = 6
 
+#: Year first, or day and month in either order before the year, with one separator throughout.
+DATE = "|".join(rf"(?<!\d)(?<!\d{s})(?:(?:19|20)\d\d{s}[01]?\d{s}[0-3]?\d|[0-3]?\d{s}[0-3]?\d{s}(?:19|20)\d\d)(?!{s}?\d)"
+                for s in ("-", "/", r"\."))
+
 #: What is looked for, in this order where two begin at the same place.  Each needs a digit or an "@".
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*+[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
-    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
+    "date": DATE,
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
@@ -142,10 +146,38 @@ def _ip(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
+    """Permuted among all dates that are written alike: order, separator and number of digits stay.
+
+    A date that can be read with the day or the month first is read with the day first.
+    """
     first, days = F.lit("1900-01-01").cast("date"), DATE_HALVES[0] * DATE_HALVES[1]
-    day = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), first)
-    moved = F.date_add(first, permute_number(day, DATE_HALVES, key).cast("int"))
-    return F.when(day < days, F.date_format(moved, "yyyy-MM-dd")).otherwise(found)
+    parts, separator = F.split(found, r"\D"), F.regexp_extract(found, r"\D", 0)
+
+    def moved(order: str, least_day: int = 1) -> Column:
+        """Image of a date with its year, month and day in this order; null if there is no such date."""
+        year, month, day = (parts[order.index(part)] for part in "ymd")
+        number = F.datediff(F.try_to_date(F.concat_ws("-", year, month, day), "y-M-d"), first)
+
+        def alike(n: Column) -> Column:
+            date = F.date_add(first, n.cast("int"))
+            return (((F.length(month) == 2) | (F.month(date) < 10)) & ((F.length(day) == 2) | (F.dayofmonth(date) < 10))
+                    & (F.dayofmonth(date) >= least_day))
+
+        def again(n: Column) -> Column:
+            return permute_number(n, DATE_HALVES, key)
+
+        def written(n: Column) -> Column:
+            date = F.date_add(first, n.cast("int"))
+            fields = {"y": (F.year(date), year), "m": (F.month(date), month), "d": (F.dayofmonth(date), day)}
+            texts = [F.lpad(new.cast("string"), F.length(old), F.lit("0")) for new, old in (fields[part] for part in order)]
+            return F.concat(texts[0], separator, texts[1], separator, texts[2])
+
+        # Following the permutation until a date is written alike permutes those dates among themselves.
+        walked = let(again(number), lambda n: F.when(alike(n), n).otherwise(
+            F.aggregate(F.sequence(F.lit(1), F.lit(200)), n, lambda at, _: F.when(alike(at), at).otherwise(again(at)))))
+        return F.when(number < days, let(walked, written))
+
+    return F.coalesce(F.when(F.length(parts[0]) == 4, moved("ymd")).otherwise(F.coalesce(moved("dmy"), moved("mdy", 13))), found)
 
 
 def _email(found: Column, key: str) -> Column:

@@ -5,6 +5,7 @@ All names, numbers, addresses and secrets below are made up for the tests.
 
 import random
 import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -104,6 +105,24 @@ def test_numbers_beside_a_card_stay_and_hide_nothing(spark):
         assert alone != card and others == [a.format(alone) for a in around[1:]]
 
 
+def test_dates_keep_their_format(spark):
+    texts = ["12.03.1985", "03/12/1985", "1985/03/12", "1985-03-12", "12/25/1985", "5.3.1985", "3/12/1985", "12-03-1985"]
+    for old, now in zip(texts, _replaced(spark, texts), strict=True):
+        assert now != old and re.sub(r"\d", "9", now) == re.sub(r"\d", "9", old)
+        order = "%Y %m %d" if old.startswith("1985") else "%m %d %Y" if "25" in old else "%d %m %Y"
+        datetime.strptime(re.sub(r"\D", " ", now), order)
+    first, last = _replaced(spark, ["12.03.1985-14.03.1985"])[0].split("-")
+    assert first == _replaced(spark, ["12.03.1985"])[0] and last != "14.03.1985"
+    odd = ["31.02.1985", "13/13/1985", "1.12.03.1985", "12.03/1985"]
+    assert _replaced(spark, odd) == odd
+
+
+def test_american_dates_are_permuted_among_themselves(spark):
+    texts = [f"{m:02}/{d}/{y}" for y in range(1980, 1984) for m in range(1, 13) for d in range(13, 29)]
+    new = _replaced(spark, texts)
+    assert len(set(new)) == len(texts) and all(int(t[3:5]) > 12 for t in new)
+
+
 def test_permutations_are_one_to_one(spark):
     ids = spark.range(73048)
     dates = ids.select(pseudonyms.permute_number(F.col("id"), pseudonyms.DATE_HALVES, "k").alias("n"))
