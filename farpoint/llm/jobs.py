@@ -70,8 +70,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has."""
-    return repeated_units.remove_repeated_units(read_table(spark, data_dir, "documents"))
+    """Every document without the lines, however short, that an earlier one has."""
+    return repeated_units.remove_repeated_units(read_table(spark, data_dir, "documents"), least_words=1)
 
 
 def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
                           least_words: int = 8) -> DataFrame:
     """Each text without the units that occur earlier, in a text with a smaller id or higher up in the same text.
 
-    Units of fewer than ``least_words`` words always stay: short lines repeat by chance.
+    Units of fewer than ``least_words`` words always stay: short lines repeat by chance.  With 1, all
+    repeated units go but blank ones; those of symbols alone are compared as they are.
 
     Returns one row per input row: the id, ``text`` (the units left, in order), ``n_units``,
     ``n_removed`` and ``removed``, the character ranges ``[start, end)`` of removed units in
@@ -65,9 +66,10 @@ def remove_repeated_units(docs: DataFrame, id_column: str = "doc_id", text_colum
     run = RunFolder(docs.sparkSession, "repeated_units")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     units = texts.select("id", F.posexplode(F.split("text", f"\\Q{separator}\\E", -1)).alias("place", "unit"))
-    words = units.select("id", "place", normal_words(F.col("unit")).alias("words"))
-    long = words.where(F.size(F.split("words", " ")) >= least_words)
-    digests = run.write(long.select(F.unhex(F.md5("words")).alias("digest"), "id", "place"), "digests")
+    words = units.select("id", "place", "unit", normal_words(F.col("unit")).alias("words"))
+    same = F.when(F.col("words") != "", F.col("words")).otherwise(F.regexp_replace("unit", r"\s+", ""))
+    long = words.where(F.size(F.split("words", " ")) >= least_words).withColumn("same", same).where("same != ''")
+    digests = run.write(long.select(F.unhex(F.md5("same")).alias("digest"), "id", "place"), "digests")
 
     first = (digests.groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first"), F.max(F.struct("id", "place")).alias("last"))
              .where("first != last").select("digest", "first"))

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from farpoint.llm import repeated_text
+from farpoint.llm import jobs, repeated_text
 from farpoint.llm.repeated_units import remove_repeated_units
 
 LINE = "a line of at least eight words that is seen again"
@@ -76,6 +76,13 @@ def test_first_line_stays_and_offsets_are_kept(spark):
     assert (got[4].text, got[5].text) == (None, "")
 
 
+def test_short_lines_are_removed_from_documents(spark, tmp_path):
+    texts = ["Home\n\n---\nfirst", "Home\n\n---\n***\nReleased under the MIT License.", "released under the MIT license\n\nlast\nhome"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.documents_without_repeats(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "\n***\nReleased under the MIT License.", "\nlast"]
+
+
 def test_repeats_within_the_first_text(spark):
     docs = spark.createDataFrame([(7, f"{LINE}\n{LINE}\nend")], "doc_id long, text string")
     assert remove_repeated_units(docs).first().text == f"{LINE}\nend"
