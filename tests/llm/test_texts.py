@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm import pseudonyms, quality
 from farpoint.llm.decontaminate import contaminated
-from farpoint.llm.licences import NOTICES, find_licences
+from farpoint.llm.licences import NOTICES, find_licences, known_templates
 
 
 def _docs(spark, texts):
@@ -38,6 +38,18 @@ def test_the_window_holds_the_notice(spark):
     assert row.first_word <= 3 and row.containment == 1.0
 
 
+def test_headers_and_whole_texts_are_found(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or any later version.")
+    texts = {"GPL-3.0": gnu.format(""), "LGPL-3.0": gnu.format("Lesser "), "AGPL-3.0": gnu.format("Affero ")}
+    wanted = [*texts.items(), *((name, known[-1]) for name, known in known_templates().items() if len(known[-1]) > 600)]
+    assert len(wanted) > 10
+    found = find_licences(_docs(spark, [text for _, text in wanted])).collect()
+    assert {(wanted[r.doc_id][0], r.doc_id) for r in found} == {(name, i) for i, (name, _) in enumerate(wanted)}
+    assert {(r.licence, r.doc_id) for r in found} >= {(name, i) for i, (name, _) in enumerate(wanted)}
+    assert {r.licence for r in found if r.doc_id < 3} == set(texts)
+
+
 def test_short_templates_are_refused(spark):
     with pytest.raises(ValueError):
         find_licences(_docs(spark, ["a"]), {"short": "only four words here"})
