@@ -98,8 +98,8 @@ def find_licences(docs: DataFrame, templates: dict[str, str | Sequence[str]] | N
     A licence has one template or several; :func:`known_templates` is the default.
 
     One row per id and licence: ``licence``, ``containment`` (the highest of any template and
-    window), ``first_word`` and ``last_word``, the word numbers (from 0) of the best
-    template's window; if several tie, the longest template and then the first window.  Of licences found
+    window), ``first_word`` and ``last_word``, the word numbers (from 0) between which the best
+    template's n-grams were found; if several tie, the longest and then the first.  Of licences found
     in the same words, as with versions of one licence, only the most contained is returned, or the
     longest of those.  A window has at most four times the n-grams of its template, so
     a template inside it has a similarity of a quarter at least and meets it in one of 32
@@ -117,33 +117,37 @@ def find_licences(docs: DataFrame, templates: dict[str, str | Sequence[str]] | N
     listed = wanted.collect()  # as many rows as the caller's list
     if short := [row.licence for row in listed if not row.template]:
         raise ValueError(f"templates of fewer than {WORDS} words: {short}")
-    some, by_length, least = set(), defaultdict(set), {}
+    some, by_length, least = defaultdict(set), defaultdict(set), {}
     for row in listed:
         n = len(row.template)
         needed = max(1, ceil(containment * n - 1e-9))
-        some.update(row.template[:n - needed + 1])
+        some[row.length].update(row.template[:n - needed + 1])
         by_length[row.length].update(row.template)
         least[row.length] = min(needed, least.get(row.length, n))
     lengths = F.array(*[F.lit(n) for n in sorted(by_length)])
-    enough = F.lit(False)
-    for n, known in by_length.items():
+    enough = likely = F.lit(False)
+    for n, known in sorted(by_length.items()):
+        likely = likely | ((F.size("grams") >= least[n]) & F.arrays_overlap("grams", _literal(sorted(some[n]))))
         enough = F.when(F.col("length") == n, (F.size("part") >= least[n])
                         & (F.size(F.array_intersect("part", _literal(sorted(known)))) >= least[n])).otherwise(enough)
 
     hit = (docs.select(F.col(id_column).alias("id"), grams(F.col(text_column)).alias("grams"))
-           .where(F.arrays_overlap("grams", _literal(sorted(some)))))
+           .where(likely))
     windows = F.flatten(F.transform(lengths, lambda n: F.transform(
         F.sequence(F.lit(0), F.size("grams") - 1, F.greatest(F.lit(1), F.floor(n / 2).cast("int"))),
         lambda at: F.struct(n.alias("length"), at.alias("first_word"), F.slice("grams", at + 1, n).alias("part")))))
     bound = (hit.select("id", F.explode(windows).alias("w")).select("id", "w.*").where(enough)
              .select("id", "length", "first_word", "part", F.posexplode(minima(F.col("part"), bands)).alias("band", "least")))
     sought = wanted.select("licence", "template", "length", F.posexplode(minima(F.col("template"), bands)).alias("band", "least"))
+    # Common n-grams come in the order of the window, or of the window read backwards.
+    back = F.reverse("part")
+    last = F.size("part") - F.array_position(back, F.array_intersect(back, F.col("template"))[0]) + WORDS - 1
     matched = (bound.join(F.broadcast(sought), ["length", "band", "least"])
                .withColumn("same", F.array_intersect("part", "template"))
                .withColumn("share", F.size("same") / F.size("template")).where(F.col("share") >= containment)
                .select("id", "licence", "share", F.size("same").alias("n"),
-                       F.col("first_word").alias("first"),
-                       (F.col("first_word") + F.size("part") + WORDS - 2).alias("last")))
+                       (F.col("first_word") + F.array_position("part", F.col("same")[0]) - 1).cast("int").alias("first"),
+                       (F.col("first_word") + last).cast("int").alias("last")))
     best = F.max(F.struct("share", "n", (-F.col("first")).alias("at"), (-F.col("last")).alias("end"))).alias("best")
     found = (matched.groupBy("id", "licence").agg(best)
              .select("id", "licence", F.col("best.share").alias("containment"), (-F.col("best.at")).alias("first_word"),

@@ -50,6 +50,12 @@ def test_headers_and_whole_texts_are_found(spark):
     assert {r.licence for r in found if r.doc_id < 3} == set(texts)
 
 
+def test_a_notice_beside_another_is_kept(spark):
+    text = f"{NOTICES['Apache-2.0']}. {NOTICES['BSD-3-Clause'].replace('are met', 'apply')}"
+    found = {r.licence: (r.first_word, r.last_word) for r in find_licences(_docs(spark, [text])).collect()}
+    assert found == {"Apache-2.0": (0, 7), "BSD-3-Clause": (8, 26)}
+
+
 def test_short_templates_are_refused(spark):
     with pytest.raises(ValueError):
         find_licences(_docs(spark, ["a"]), {"short": "only four words here"})
