@@ -1,15 +1,14 @@
 """Near-duplicate texts: a self join on the Jaccard similarity of word n-grams.
 
-Candidates come from a MinHash LSH forest.  Each tree orders texts by a sequence of
-minimum hashes; texts that share a prefix of it stand under one trie node.  Matching
-starts from the full depth and the prefix is shortened until a pair at the threshold
-meets in some tree with the target probability.  Every candidate family is then
-compared exactly.
+Candidates come from fixed MinHash bands, one for each tree: texts that agree in all
+minimum hashes of a band are candidates.  The band's length is the longest at which a
+pair at the threshold meets in some band with the target probability.  Every candidate
+family is then compared exactly.
 
 What scales how:
 
 * Equal texts are one node from the start, so thousands of copies cost one comparison.
-* Trie nodes give one edge per text to the node's smallest text, never all pairs.
+* Bands give one edge per text to the smallest text with the same hashes, never all pairs.
 * Exact comparison works on blocks of a family, bounded by their number of n-grams and
   of texts; a large family becomes many block pairs on many tasks.  It returns counts and a
   spanning forest, one row per text and block pair.
