@@ -3,7 +3,8 @@
 Every source gets a share of all words.  A source whose target is, say, 2.3 times its
 size gives two whole copies of each document for certain and a sample of the documents
 for the rest.  In the sample, documents are ranked by their random odds divided by the
-odds of their inclusion, and taken in that order until the words are reached.
+odds of their inclusion, and taken in that order until the words are reached.  Chances are
+equal within a source, so this is a simple random sample of its documents.
 
 All steps are grouped sums and joins with the small table of sources.  No source is
 sorted or gathered in one task: words are summed in bands of ranks, whole bands are
