@@ -12,6 +12,8 @@ from farpoint.workspace import RunFolder
 #: Documents with a lower score are rejected.
 KEEP_SCORE = 0.3
 
+#: Repeated lines go where a run of them has this many words: about a sentence more than what repeats by chance.
+PASSAGE_WORDS = 15
 
 #: Key of the registered job.  Jobs on real data take theirs from a secret store.
 DEMO_KEY = "change-me"
@@ -70,8 +72,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines, however short, that an earlier one has."""
-    return repeated_units.remove_repeated_units(read_table(spark, data_dir, "documents"), least_words=1)
+    """Every document without the passages of lines that earlier ones have; lone short lines stay."""
+    return repeated_units.remove_repeated_units(read_table(spark, data_dir, "documents"), least_words=PASSAGE_WORDS)
 
 
 def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

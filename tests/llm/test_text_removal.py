@@ -1,9 +1,10 @@
 import hashlib
 import random
+import re
 
 import pytest
 
-from farpoint.llm import jobs, repeated_text
+from farpoint.llm import jobs, repeated_text, repeated_units
 from farpoint.llm.repeated_units import remove_repeated_units
 
 LINE = "a line of at least eight words that is seen again"
@@ -65,22 +66,56 @@ def test_no_rows(spark):
 
 
 def test_first_line_stays_and_offsets_are_kept(spark):
-    rows = [(1, f"{LINE}\nshort\nother words"), (2, f"short\n{LINE.upper()}!\nlast"), (3, f"{LINE}\n{LINE}"), (4, None), (5, "")]
+    rows = [(1, f"{LINE}\nshort\nother words"), (2, f"short\nnew\n{LINE.upper()}!\nlast"), (3, f"{LINE}\n{LINE}"), (4, None), (5, "")]
     docs = spark.createDataFrame([(i, t, "extra", None) for i, t in rows], "doc_id long, text string, words string, place int")
     got = {r.doc_id: r for r in remove_repeated_units(docs).collect()}
     assert got[1].text == rows[0][1] and got[1].n_removed == 0
-    assert got[2].text == "short\nlast"
+    assert got[2].text == "short\nnew\nlast"
     (span,) = got[2].removed
     assert rows[1][1][span.start:span.end] == f"{LINE.upper()}!"
     assert (got[3].text, got[3].n_removed, got[3].n_units) == ("", 2, 2)
     assert (got[4].text, got[5].text) == (None, "")
 
 
-def test_short_lines_are_removed_from_documents(spark, tmp_path):
-    texts = ["Home\n\n---\nfirst", "Home\n\n---\n***\nReleased under the MIT License.", "released under the MIT license\n\nlast\nhome"]
+def test_blocks_of_short_lines_go_and_lone_ones_stay(spark, tmp_path):
+    menu = "Home\nAbout us\n\nAll our products\n---\nTerms of use and privacy\nHelp for new customers"
+    texts = [f"{menu}\nfirst", f"{menu.upper()}\nsecond\nHome", "Released under the MIT License.", "released under the MIT license\nlast\nhome"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = jobs.documents_without_repeats(spark, str(tmp_path)).orderBy("doc_id").collect()
-    assert [r.text for r in got] == [texts[0], "\n***\nReleased under the MIT License.", "\nlast"]
+    assert [r.text for r in got] == [texts[0], "\nsecond\nHome", *texts[2:]]
+    assert [r.n_removed for r in got] == [0, 6, 0, 0]
+
+
+def _words(unit):
+    return re.findall(r"[a-z0-9\x80-\U0010ffff]+", unit.lower())
+
+
+def test_passages_match_a_plain_walk(spark, monkeypatch):
+    """Invented texts of few distinct lines, so that many repeat; one line is in every text."""
+    rng = random.Random(5)
+    lines = ["", " ", "***", "one", "two words", "a line of five words", "eight words are more than some others have", "É, é"]
+    rows = [(i, "\n".join([rng.choice(lines) + rng.choice(["", "", f" {rng.randrange(40)}"]) for _ in range(rng.randrange(12))] + ["two words"]))
+            for i in range(120)]
+    seen, want = set(), {}
+    for i, text in rows:
+        kept, run, units = [], [], text.split("\n")
+        for unit in [*units, None]:
+            same = None if unit is None else tuple(_words(unit)) or "".join(unit.split())
+            if same == "":
+                run.append((unit, None))
+            elif same in seen:
+                run.append((unit, len(_words(unit))))
+            else:
+                long = sum(n or 0 for _, n in run) >= 6
+                kept += [u for u, n in run if n is None or not long] + ([] if unit is None else [unit])
+                run = []
+            if unit is not None:
+                seen.add(same)
+        want[i] = "\n".join(kept)
+    for share in (repeated_units.COMMON_SHARE, 0.05, 1):
+        monkeypatch.setattr(repeated_units, "COMMON_SHARE", share)
+        got = remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), least_words=6)
+        assert {r.doc_id: r.text for r in got.collect()} == want
 
 
 def test_repeats_within_the_first_text(spark):
