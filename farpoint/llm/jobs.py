@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import archive, decontaminate, jaccard_join, licences, mixing, pseudonyms, quality, repeated_text, repeated_units, top_k
+from farpoint.llm import archive, decontaminate, jaccard_join, licences, mixing, pseudonyms, quality, repeated_text, repeated_units, top_k, toxicity
 from farpoint.sources.tables import read_table
 from farpoint.workspace import RunFolder
 
@@ -87,3 +87,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes from every document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, whether it was held out from learning, and whether its language's threshold flags it."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "lang", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
+    model = toxicity.fit(docs, labels.where(~quality.held_out("doc_id")))
+    return toxicity.score(docs, model).select(
+        "doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        toxicity.is_flagged(model).alias("flagged"))
