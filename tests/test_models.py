@@ -183,3 +183,14 @@ def test_training_copy_goes_after_the_fit(spark):
         folder = os.path.dirname(vec.inputFiles()[0].removeprefix("file:"))
         assert vec.count() == 5 and os.path.isdir(folder)
     assert not os.path.exists(folder)
+
+
+def test_select_k_takes_the_best_of_its_own_sweep(spark, sf0001, monkeypatch):
+    swept = []
+    sweep = models.k_sweep_bisecting
+    monkeypatch.setattr(models, "k_sweep_bisecting", lambda *args: swept.append(sweep(*args)) or swept[0])
+    (chosen,) = models.select_k(spark, sf0001).collect()
+    scores = {r.k: r.silhouette for r in swept[0].collect()}
+    assert sorted(scores) == list(range(3, 11))
+    best = max(s for s in scores.values() if s is not None and s > 0)
+    assert tuple(chosen) == (min(k for k, s in scores.items() if s == best), best)
