@@ -51,7 +51,8 @@ def site_flowering_season(spark: SparkSession, data_dir: str, run: RunFolder | N
                      .select("record_id", "site_id", utc_date("measured_at").alias("day"), "in_bloom")
                      .withColumn("year", F.year("day")), "rows")
     group = ["site_id", "year"]
-    days = rows.groupBy(*group, "day").agg(F.sum(F.when(F.col("in_bloom"), 1).otherwise(-1)).alias("lead"))
+    days = (rows.groupBy(*group, "day").agg(F.count_if("in_bloom").alias("n_bloom"), F.count_if(~F.col("in_bloom")).alias("n_bare"))
+            .withColumn("lead", F.col("n_bloom") - F.col("n_bare")))
     # The best run that ends on a day starts where the sum before it was least, as late as possible.
     so_far = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.struct((F.col("total") - F.col("lead")).alias("before"), (-F.unix_date("day")).alias("minus_first"))
@@ -62,9 +63,10 @@ def site_flowering_season(spark: SparkSession, data_dir: str, run: RunFolder | N
     seasons = runs.where("rank.minus_lead < 0").groupBy(*group).agg(F.min("rank").alias("rank")).select(
         *group, F.date_from_unix_date("rank.first").alias("first_day"),
         F.date_from_unix_date(F.col("rank.first") + F.col("rank.length")).alias("last_day"))
-    judged = (rows.join(seasons, group, "left")
-              .withColumn("inside", F.coalesce(F.col("day").between(F.col("first_day"), F.col("last_day")), F.lit(False))))
-    run.write(judged.where("in_bloom != inside"), "against_the_season")
-    return judged.groupBy(*group).agg(F.count(F.lit(1)).alias("n_rows"), F.first("first_day").alias("first_day"),
-                                      F.first("last_day").alias("last_day"), F.count_if(F.expr("in_bloom and not inside")).alias("n_bloom_outside"),
-                                      F.count_if(F.expr("not in_bloom and inside")).alias("n_bare_inside"))
+    # Rows meet their day, not their site and year, so no task gets all rows of a busy site.
+    inside = F.coalesce(F.col("day").between(F.col("first_day"), F.col("last_day")), F.lit(False))
+    judged = run.write(days.join(seasons, group, "left").withColumn("inside", inside), "days")
+    run.write(rows.join(judged.select("site_id", "day", "inside"), ["site_id", "day"]).where("in_bloom != inside"), "against_the_season")
+    bloom, bare = (F.sum(F.when(where, F.col(n)).otherwise(0)) for n, where in [("n_bloom", ~F.col("inside")), ("n_bare", F.col("inside"))])
+    return judged.groupBy(*group).agg(F.sum(F.col("n_bloom") + F.col("n_bare")).alias("n_rows"), F.first("first_day").alias("first_day"),
+                                      F.first("last_day").alias("last_day"), bloom.alias("n_bloom_outside"), bare.alias("n_bare_inside"))
