@@ -121,4 +121,4 @@ def restore(records: DataFrame) -> DataFrame:
 
 def page_id(name: Column) -> Column:
     """The page's id in a record's name; null for a page without id."""
-    return F.regexp_extract(name, r"^<urn:page:(\d+)>$", 1).try_cast("long")
+    return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")

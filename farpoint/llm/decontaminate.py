@@ -84,6 +84,22 @@ def tile(text_at: np.ndarray, item_at: np.ndarray, least: int) -> list[tuple[int
     return tiles
 
 
+def _candidates(part: Benchmark, item_at: np.ndarray, least: int, coverage: float) -> Iterator[tuple[int, slice]]:
+    """Items of which all seeds together cover enough words, with their range in the ascending places ``item_at``.
+
+    All items are judged at once, so a phrase that many share costs no more than its places.
+    """
+    places = np.unique(item_at)
+    item = np.searchsorted(part.first, places, side="right") - 1
+    new = np.flatnonzero(np.diff(item, prepend=-1))
+    covered = np.minimum(np.diff(places, append=places[-1] + least), least)
+    covered[np.append(new[1:], len(places)) - 1] = least  # an item's last seed counts whole
+    others = item[new]
+    sizes = part.first[others + 1] - part.first[others]
+    for other in others[np.add.reduceat(covered, new) >= coverage * sizes]:
+        yield int(other), slice(*np.searchsorted(item_at, part.first[other:other + 2]))
+
+
 def _search(part: Benchmark, least: int, coverage: float):
     def search(found: hashing.Words) -> Iterator[tuple[int, int, int, list[tuple[int, int, int]]]]:
         """``(text, item, marked words, tiles)`` of every text and item that share enough."""
@@ -99,12 +115,10 @@ def _search(part: Benchmark, least: int, coverage: float):
             counts = (high - low)[mine]
             hits = np.repeat(low[mine] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             text_at, item_at = np.repeat(at[mine], counts), part.places[hits]
-            item = np.searchsorted(part.first, item_at, side="right") - 1
-            for other in np.unique(item):
-                here = item == other
+            order = np.argsort(item_at, kind="stable")  # items lie one after the other
+            text_at, item_at = text_at[order], item_at[order]
+            for other, here in _candidates(part, item_at, least, coverage):
                 size = part.first[other + 1] - part.first[other]
-                if len(np.unique((item_at[here][:, None] + np.arange(least)).ravel())) < coverage * size:
-                    continue  # not even all seeds together cover enough
                 tiles = tile(text_at[here], item_at[here], least)
                 marked = sum(n for n, _, _ in tiles)
                 if marked >= coverage * size:

@@ -2,9 +2,9 @@
 
 Every source gets a share of all words.  A source whose target is, say, 2.3 times its
 size gives two whole copies of each document for certain and a sample of the documents
-for the rest.  In the sample, documents are ranked by their random odds divided by the
-odds of their inclusion, and taken in that order until the words are reached.  Chances are
-equal within a source, so this is a simple random sample of its documents.
+for the rest.  A document's chance in the sample grows with its words, up to certainty.
+Documents are ranked by their random odds divided by the odds of their inclusion, and taken
+in that order until the words are reached.
 
 All steps are grouped sums and joins with the small table of sources.  No source is
 sorted or gathered in one task: words are summed in bands of ranks, whole bands are
@@ -61,10 +61,28 @@ def pareto_rank(key: Column, chance: Column) -> Column:
     return ratio / (1 + ratio)
 
 
+def inclusion_slopes(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """``(source, slope)``: with the chances ``min(1, slope * size)``, a source's sample has ``left`` words on average.
+
+    The longest documents may be certain.  How many are is found on the counts of each size, from the longest down.
+    """
+    counts = sizes.where("size > 0").groupBy("source", "size").agg((F.count(F.lit(1)) * F.col("size")).cast("double").alias("words"))
+    longer = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)  # a row for each size
+    shorter = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    known = _with_source(counts.withColumn("certain", F.coalesce(F.sum("words").over(longer), F.lit(0.0)))
+                         .withColumn("squares", F.sum(F.col("words") * F.col("size")).over(shorter)), plan.select("source", "left"))
+    slope = (F.col("left") - F.col("certain")) / F.col("squares")
+    return (known.withColumn("slope", slope).where((F.col("slope") >= 0) & (F.col("slope") * F.col("size") <= 1 + 1e-12))
+            .groupBy("source").agg(F.max_by("slope", "size").alias("slope")))
+
+
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
         weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, passes: int = 6) -> DataFrame:
     """How often the mix takes each document, so that sources meet their target weights.
 
+    Every document of a source gets the same number of whole copies, and a sample gets one more, longer documents with a
+    better chance.  Where no document left over is short enough for the last words, short ones are taken once more.
+
     One row per input row: the id, ``size`` (words), ``source_size``, ``target`` (both of
     its source), ``copies`` and ``taken`` (``size * copies``).  A source's taken words stay
     below the target by less than the smallest document left over, or by a ``passes``-th
@@ -80,20 +98,21 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     rate = F.col("target") / F.col("source_size")
     plan = run.write(source_targets(sizes, run, weights, most)
                      .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(rate + 1e-12)).otherwise(0))
-                     .withColumn("left", F.col("target") - F.col("whole") * F.col("source_size"))
-                     .withColumn("chance", F.when(F.col("source_size") > 0, F.col("left") / F.col("source_size"))),
-                     "plan")
-    ranked = run.write(_with_source(sizes, plan.select("source", "chance"))
-                       .withColumn("rank", F.when((F.col("chance") > 1e-12) & (F.col("size") > 0),
-                                                  pareto_rank(F.col("id"), F.col("chance")))), "ranked")
+                     .withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "plan")
+    chance = F.least(F.lit(1.0), F.col("slope") * F.col("size"))
+    drawn = F.when(chance >= 1 - 1e-12, 0.0).when(chance > 1e-12, pareto_rank(F.col("id"), chance))
+    again = F.when(F.col("whole") + 2 <= most, 1 + pareto_rank(F.hash("id"), F.lit(0.5)))  # after all first copies
+    ranked = run.write(_with_source(_with_source(sizes, inclusion_slopes(sizes, plan)), plan.select("source", "whole"))
+                       .withColumn("ranks", F.when((F.col("size") > 0) & drawn.isNotNull(), F.array_compact(F.array(drawn, again)))
+                                   .otherwise(F.array().cast("array<double>"))).drop("slope", "whole"), "ranked")
 
     state = plan.select("source", "left", F.lit(0.0).alias("start"),
                         F.array().cast("array<struct<start: double, band: int, left: double>>").alias("cuts"))
     for k in range(passes):
         state = run.write(_next_cut(ranked, state), f"cuts-{k}")
-    sampled = F.exists("cuts", lambda c: (F.col("rank") >= c["start"]) & (F.col("size") <= c["left"])
-                       & (_band(c["start"]) < c["band"]))
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(sampled.cast("int"), F.lit(0))).otherwise(0)
+    sampled = F.filter("ranks", lambda rank: F.exists("cuts", lambda c: (rank >= c["start"]) & (F.col("size") <= c["left"])
+                                                      & (_band(rank, c["start"]) < c["band"])))
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.size(sampled)).otherwise(0)
     terms = plan.select("source", "source_size", "target", "whole")
     return (_with_source(_with_source(ranked, terms), state.select("source", "cuts"))
             .withColumn("copies", copies.cast("long"))
@@ -101,9 +120,9 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def _band(start: Column) -> Column:
+def _band(rank: Column, start: Column) -> Column:
     """Band of a rank beyond ``start``: bands widen by a hundredth each, so the nearest are the finest."""
-    return F.greatest(F.lit(0), F.floor((F.log2(F.greatest(F.col("rank") - start, F.lit(1e-15))) + 50) * 64)).cast("int")
+    return F.greatest(F.lit(0), F.floor((F.log2(F.greatest(rank - start, F.lit(1e-15))) + 50) * 64)).cast("int")
 
 
 def _next_cut(ranked: DataFrame, state: DataFrame) -> DataFrame:
@@ -112,8 +131,9 @@ def _next_cut(ranked: DataFrame, state: DataFrame) -> DataFrame:
     The band that would overshoot is where the next pass starts, with finer bands and
     without the documents that are too long by now.
     """
-    fits = _with_source(ranked, state).where((F.col("rank") >= F.col("start")) & (F.col("size") <= F.col("left")))
-    sums = (fits.groupBy("source", "start", "left", _band(F.col("start")).alias("band"))
+    entries = ranked.select("source", "size", F.explode("ranks").alias("rank"))
+    fits = _with_source(entries, state).where((F.col("rank") >= F.col("start")) & (F.col("size") <= F.col("left")))
+    sums = (fits.groupBy("source", "start", "left", _band(F.col("rank"), F.col("start")).alias("band"))
             .agg(F.sum("size").alias("words")))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("band"))  # some thousand bands at most
     over = F.col("upto") > F.col("left")

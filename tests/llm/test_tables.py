@@ -57,6 +57,14 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert r.digest == b32encode(hashlib.sha1(bytes(r.payload)).digest()).decode()
 
 
+def test_pages_with_negative_ids(spark, tmp_path):
+    pages = spark.createDataFrame([(-7, None, "<p>same</p>"), (0, None, "<p>same</p>")], "page_id long, url string, html string")
+    archive.write_archives(pages, f"{tmp_path}/warc")
+    found = archive.read_archives(spark, f"{tmp_path}/warc").select(
+        archive.page_id(F.col("record_id")).alias("page"), archive.page_id(F.col("refers_to")).alias("first")).collect()
+    assert sorted(map(tuple, found)) == [(-7, None), (0, -7)]
+
+
 def test_damaged_payloads_stop_the_reader(spark, tmp_path):
     pages = spark.createDataFrame(PAGES[:1], "page_id long, url string, html string")
     archive.write_archives(pages, f"{tmp_path}/warc")
@@ -102,6 +110,27 @@ def test_sources_meet_their_targets(spark):
     assert sorted(mixing.mix(docs.repartition(5)).collect()) == sorted(mixed)
 
 
+def test_chances_follow_sizes(spark):
+    """Many documents of each size are as many draws; the source gives a quarter of its words, and its longest documents for certain."""
+    sizes = [10, 20, 30, 40, 50, 60, 70, 80, 90, 100] * 600 + [5000] * 5
+    rows = [(k, "w " * n, "a") for k, n in enumerate(sizes)] + [(k, "w " * n, "b") for k, n in enumerate(sizes, len(sizes))]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 7)).toPandas()
+    drawn = mixed[mixed.doc_id < len(sizes)]
+    found = (drawn.copies > 0).groupby(drawn["size"]).mean()
+    assert found[5000] == 1 and drawn.copies.max() == 1
+    slope = (0.25 * sum(sizes) - 25_000) / sum(n * n for n in sizes[:6000])
+    for n in range(10, 101, 10):
+        assert abs(found[n] - slope * n) < 0.07
+
+
+def test_small_sources_come_near_their_target(spark):
+    rng = np.random.default_rng(4)
+    rows = [(s * 100 + k, "w " * int(n), f"s{s:02}") for s in range(30) for k, n in enumerate(rng.integers(5, 400, 25))]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    per_source = mixed.assign(source=mixed.doc_id // 100).groupby("source").agg({"taken": "sum", "target": "first"})
+    assert ((per_source.target - per_source.taken) / per_source.target).between(0, 0.02).all()
+
+
 def test_mix_without_words(spark):
     empty = spark.createDataFrame([(1, None, None), (2, "", "a")], "doc_id long, text string, source string")
     assert [r.taken for r in mixing.mix(empty).collect()] == [0, 0]

@@ -84,6 +84,47 @@ def test_words_are_marked_once(spark):
     assert contaminated(_docs(spark, [f"{half} x {half} y {half}"]), items).count() == 0
 
 
+def test_leaks_match_a_plain_tiling(spark):
+    """Invented texts and items over few words, so that many items share every phrase."""
+    rng = random.Random(8)
+
+    def prose(n):
+        return [rng.choice("abc") for _ in range(n)]
+
+    items = [prose(rng.randrange(3, 14)) for _ in range(60)]
+    texts = [prose(rng.randrange(0, 30)) + rng.choice(items) + prose(5) for _ in range(40)]
+
+    def plain(text, item, least=5):
+        text, item, marked = list(text), list(item), 0
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(text)):
+                for j in range(len(item)):
+                    n = 0
+                    while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] is not None:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            n, i, j = best[0], -best[1], -best[2]
+            if n < least:
+                return marked
+            text[i:i + n], item[j:j + n], marked = [None] * n, [None] * n, marked + n
+
+    want = {(t, i): plain(text, item) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    found = contaminated(_docs(spark, [" ".join(t) for t in texts]),
+                         spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.matched_words for r in found.collect()}
+    assert got == {pair: n for pair, n in want.items() if n >= 0.8 * len(items[pair[1]]) and n} and got
+
+
+def test_a_phrase_of_very_many_items(spark):
+    """An invented phrase that 30,000 longer items share; only the item that is the phrase is found."""
+    phrase = "one two three four five six seven eight nine ten"
+    items = [(i, f"{phrase} " + " ".join(f"w{i}x{k}" for k in range(9))) for i in range(30_000)] + [(-1, phrase)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated(_docs(spark, [f"{phrase} {k}" for k in range(300)]), table).collect()
+    assert len(found) == 300 and {r.item_id for r in found} == {-1}
+
+
 def test_empty_benchmark(spark):
     assert contaminated(_docs(spark, [ITEM]), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
