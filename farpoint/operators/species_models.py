@@ -38,6 +38,19 @@ class CategoryModel:
                  for i in range(len(off)) for j in range(i, len(off))]
         return reduce(add, terms)
 
+    def shift(self, cols: Sequence[str]) -> Column:
+        """How far the sum of a row's features lies above the usual one, in standard deviations."""
+        off = [F.col(c) - F.lit(float(m)) for c, m in zip(cols, self.mean, strict=True)]
+        return reduce(add, off) / F.lit(float(np.sqrt(self.covariance.sum())))
+
+
+def shift_of_typical(models: Sequence[CategoryModel], cols: Sequence[str], key: str, reach: float = REACH) -> Column:
+    """Shift of a row against its own category; null without a model or beyond its reach."""
+    own = F.lit(None).cast("double")
+    for model in models:
+        own = F.when((F.col(key) == model.key) & (model.distance(cols) <= reach), model.shift(cols)).otherwise(own)
+    return own
+
 
 def distance_to_own(models: Sequence[CategoryModel], cols: Sequence[str], key: str) -> Column:
     """Distance to the model of the row's own category; null without one."""
