@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The four flower lengths, in centimetres, in the order of the feature vector.
@@ -20,6 +20,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def is_finite(c: str | Column) -> Column:
     """True for a non-null, non-NaN, finite value; never null itself."""
     c = col_of(c)
