@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions.columns import unused_name
+
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ROUNDS = 6
 
@@ -209,14 +211,15 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     keep plans and event logs as safe as the key.
     """
     text = F.col(text_column)
-    pattern = F.concat(F.lit("".join(f"(?:{p})|" for p in PATTERNS.values())), F.col("_cards"))
+    cards, pairs = unused_name(docs, "_cards"), unused_name(docs, "_images")
+    pattern = F.concat(F.lit("".join(f"(?:{p})|" for p in PATTERNS.values())), F.col(cards))
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, pattern, F.lit(0)))
     images = F.transform(found, lambda m: F.struct(m.alias("was"), pseudonym(m, key).alias("now")))
-    hits = docs.withColumn("_cards", _cards(text)).withColumn("_images", F.when(F.size(found) > 0, images))
+    hits = docs.withColumn(cards, _cards(text)).withColumn(pairs, F.when(F.size(found) > 0, images))
     gaps = F.split(text, pattern, -1)
-    joined = F.array_join(F.zip_with(gaps, F.col("_images"), lambda gap, m: F.concat(gap, F.coalesce(m["now"], F.lit("")))), "")
-    out = hits.withColumn(text_column, F.when(F.col("_images").isNull(), text).otherwise(joined))
+    joined = F.array_join(F.zip_with(gaps, F.col(pairs), lambda gap, m: F.concat(gap, F.coalesce(m["now"], F.lit("")))), "")
+    out = hits.withColumn(text_column, F.when(F.col(pairs).isNull(), text).otherwise(joined))
     if count_column:
-        changed = F.size(F.filter("_images", lambda m: m["was"] != m["now"]))
-        out = out.withColumn(count_column, F.when(F.col("_images").isNull(), 0).otherwise(changed))
-    return out.drop("_images", "_cards")
+        changed = F.size(F.filter(pairs, lambda m: m["was"] != m["now"]))
+        out = out.withColumn(count_column, F.when(F.col(pairs).isNull(), 0).otherwise(changed))
+    return out.drop(pairs, cards)

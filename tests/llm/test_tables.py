@@ -153,3 +153,14 @@ def test_stages_take_no_rows_and_null_columns(spark, data_root, stage):
     nulls = docs.select([F.lit(None).cast(t).alias(n) for n, t in docs.dtypes]).limit(3)
     assert stage(spark, nulls, data_dir).columns[:5] == docs.columns
     stage(spark, nulls, data_dir).collect()
+
+
+@pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES])
+def test_stages_keep_further_columns(spark, data_root, stage):
+    data_dir = f"{data_root}/sf0.001"
+    names = ["_quality", "_leader", "_leak", "_id", "_cards", "_images"]
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("*", *[F.col("doc_id").alias(n) for n in names])
+    kept = stage(spark, docs, data_dir)
+    assert kept.columns[:len(docs.columns)] == docs.columns
+    rows = kept.collect()
+    assert rows and all(r[n] == r.doc_id for r in rows for n in names)
