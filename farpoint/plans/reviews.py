@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import LENGTHS, all_finite, utc_date
 from farpoint.functions.distance import nearest_struct
 from farpoint.operators.clustering import BISECTING, assign_by_tree, centres_frame, model_centres
-from farpoint.operators.selection import AutoClusterResult, NoPositiveSilhouette, auto_cluster, training_vectors
+from farpoint.operators.selection import (K_RANGE, AutoClusterResult, NoPositiveSilhouette, SweepPoint, best_of, bisecting_sweeps, k_sweep,
+                                          training_vectors)
 from farpoint.operators.versions import distinct_versions, latest_versions
 from farpoint.plans.datasets import training_set
 from farpoint.plans.models import agreement
@@ -23,9 +24,9 @@ RADIUS = 2.0
 VERSION = ["record_id", "ingested_at", *LENGTHS]
 
 
-def _choice(vectors: DataFrame, seed: int = 1) -> AutoClusterResult | None:
+def _choice(points: list[SweepPoint]) -> AutoClusterResult | None:
     try:
-        return auto_cluster(vectors, LENGTHS, BISECTING, seed=seed)
+        return best_of(points)
     except NoPositiveSilhouette:
         return None
 
@@ -37,7 +38,7 @@ def cluster_stability(spark: SparkSession, data_dir: str, seeds: Sequence[int] =
     """
     run = RunFolder(spark, "cluster_stability")
     with training_vectors(training_set(spark, data_dir, VERSION), LENGTHS) as vectors:
-        chosen = {seed: _choice(vectors, seed) for seed in seeds}
+        chosen = {seed: _choice(points) for seed, points in bisecting_sweeps(vectors, LENGTHS, K_RANGE, seeds).items()}
         found = [seed for seed in seeds if chosen[seed]]
         shared = {}
         if chosen[seeds[0]]:
@@ -72,7 +73,7 @@ def retrain_backtest(spark: SparkSession, data_dir: str, radius: float = RADIUS,
         known = latest_versions(read_table(spark, data_dir, "measurements", VERSION).where(F.col("ingested_at") < start))
         with training_vectors(known.where(all_finite(LENGTHS)), LENGTHS) as vectors:
             sizes[y] = vectors.count()
-            best = _choice(vectors) if sizes[y] else None
+            best = _choice(k_sweep(vectors, LENGTHS, BISECTING)) if sizes[y] else None
         if best:
             centres = model_centres(best.model)
             run.write(centres_frame(spark, centres), f"centres/year={y}")
