@@ -8,6 +8,7 @@ import pytest
 from farpoint.functions.columns import LENGTHS
 from farpoint.operators import bisecting
 from farpoint.operators.clustering import BISECTING, fit, load_model, model_centres, save_model
+from farpoint.operators.per_group import auto_cluster_groups
 from farpoint.operators.selection import bisecting_sweeps, score_model, training_vectors
 from farpoint.plans.datasets import training_set
 
@@ -52,3 +53,13 @@ def test_equal_rows_are_not_divided():
 def test_unusable_rows_are_refused(bad):
     with pytest.raises(ValueError, match="neither null, NaN nor infinite"):
         bisecting.fit_rows(np.array(bad).reshape(-1, 1), [(3, 1)])
+
+
+def test_large_groups_are_clustered_like_small_ones(spark):
+    rows = spark.createDataFrame([(s, i, float(i % (s + 3) * 10 + i / 100)) for s in (1, 2) for i in range(60)],
+                                 "site long, id long, x double").coalesce(1)
+    small, large = (auto_cluster_groups(rows, "site", "id", ["x"], {1: 60, 2: 60}, rows_per_task=n) for n in (60, 59))
+    assert set(small) == set(large) == {1, 2} and small[1].k == 4
+    for site, own in small.items():
+        assert own.k == large[site].k and math.isclose(own.silhouette, large[site].silhouette)
+        assert np.allclose(own.centres, large[site].centres)
