@@ -33,6 +33,14 @@ def test_best_products_match_brute_force(spark, monkeypatch, shard_rows, block_r
     assert got == want
 
 
+def test_vectors_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 90)
+    rows = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = top_k.top_k(rows, F.col("vec_id") % 20 == 0)
+    assert len(found.collect()) == 100
+    assert "BroadcastHashJoin [shard" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fewer_vectors_than_asked_for(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in top_k.top_k(rows, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
