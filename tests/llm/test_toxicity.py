@@ -75,6 +75,17 @@ def test_labels_of_one_class_or_none(spark):
         assert all(low <= r.score <= high for r in toxicity.score(docs, model).collect())
 
 
+def test_every_label_is_learned_from(spark):
+    """Made-up insults in six texts each, among more texts than learn together."""
+    n = 24_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), (F.col("id") % 4 == 0).cast("int").alias("toxic"), F.concat_ws(
+        " ", *[F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(k)), F.lit(300))) for k in range(4)],
+        F.when(F.col("id") % 4 == 0, F.concat(F.lit("x"), (F.col("id") / 4 % 1000).cast("int"), F.lit("grob")))).alias("text"))
+    model = toxicity.fit(docs, docs)
+    scores = model.scores(*toxicity.word_buckets(pa.array([f"w1 w2 x{k}grob w3" for k in range(1000)] + ["w1 w2 w3"])))
+    assert (scores[:-1] >= 0.5).mean() > 0.9 and scores[-1] < 0.5
+
+
 def test_thresholds_balance_misses_and_false_alarms():
     scores, toxic = np.array([0.9, 0.8, 0.8, 0.4, 0.3, 0.1]), np.array([1, 1, 1, 0, 0, 1], bool)
     assert 0.4 < toxicity.best_threshold(scores, toxic) < 0.8
