@@ -44,6 +44,33 @@ def test_fits_share_their_passes():
     assert len(passes) == longest
 
 
+@pytest.mark.parametrize("n", [1, 63, 64, 65, 5000])
+def test_blocks_hold_all_rows_and_count_like_them(n):
+    rows = np.random.default_rng(3).normal(size=(n, 4)).round(1)
+    blocks = bisecting.in_blocks(rows)
+    held = np.concatenate([own["rows"][:int(own["n"])] for own in blocks])
+    assert sorted(held.tolist()) == sorted(rows.tolist())
+
+    def measure(batch):
+        return lambda function, argument: [function([batch], argument)]
+
+    fits = [(k, 1) for k in (2, 5, 8)]
+    for alone, own in zip(bisecting.grow(measure(rows), fits), bisecting.grow(measure(blocks), fits), strict=True):
+        assert [leaf.summary.n for leaf in alone.tree.leaves()] == [leaf.summary.n for leaf in own.tree.leaves()]
+        assert np.allclose([leaf.summary.mean for leaf in alone.tree.leaves()], [leaf.summary.mean for leaf in own.tree.leaves()])
+        assert math.isclose(alone.cost, own.cost, abs_tol=1e-9)
+        assert alone.silhouette is own.silhouette or math.isclose(alone.silhouette, own.silhouette)
+
+
+def test_only_blocks_on_a_border_are_gone_through():
+    rows = np.concatenate([np.random.default_rng(i).normal(10 * i, 1, size=(1024, 2)) for i in range(2)])
+    blocks = bisecting.in_blocks(rows)
+    blocks["rows"] = math.nan
+    halves = tuple((10.0 * i, 10.0 * i) for i in range(2))
+    found = bisecting._summaries([blocks], [(None, halves, 0), (None, halves, 1)])
+    assert found[:, 0].tolist() == [1024, 1024] and np.allclose(found[:, 2:], [rows[:1024].mean(axis=0), rows[1024:].mean(axis=0)])
+
+
 def test_equal_rows_are_not_divided():
     (own,) = bisecting.fit_rows(np.repeat([[0.1, 0.7], [5.3, 0.2]], 30, axis=0), [(6, 1)])
     assert len(own.tree.leaves()) == 2 and math.isclose(own.silhouette, 1) and math.isclose(own.cost, 0, abs_tol=1e-12)
