@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.llm import jobs, quality, toxicity
+from farpoint.workspace import temporary_table
 
 INSULTS = {"en": ["grobnik", "snarvel", "plodder"], "de": ["dumpfbold", "dumpfnase"]}
 
@@ -86,6 +87,20 @@ def test_every_label_is_learned_from(spark):
     assert (scores[:-1] >= 0.5).mean() > 0.9 and scores[-1] < 0.5
 
 
+def test_labels_are_not_broadcast(spark, monkeypatch):
+    """They grow with the texts, so a small table must be joined like a large one."""
+    plans = []
+
+    def written(table, *args):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return temporary_table(table, *args)
+
+    monkeypatch.setattr(toxicity, "temporary_table", written)
+    docs = spark.createDataFrame([(1, "en", "a b"), (2, "en", None)], "doc_id long, lang string, text string")
+    toxicity.fit(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_thresholds_balance_misses_and_false_alarms():
     scores, toxic = np.array([0.9, 0.8, 0.8, 0.4, 0.3, 0.1]), np.array([1, 1, 1, 0, 0, 1], bool)
     assert 0.4 < toxicity.best_threshold(scores, toxic) < 0.8
